@@ -48,8 +48,14 @@ def _in_list(values):
     return "[" + ", ".join(_quote(v) for v in values) + "]"
 
 
-_TITLE = ("array_to_string(list_transform(regexp_extract_all(piece, '(\\p{L}+|\\P{L}+)'), "
-          "lambda x: upper(x[1]) || lower(x[2:])), '')")
+def title_sql(expr: str) -> str:
+    """Title case of ``expr``: each run of letters upper then lower case."""
+    return (f"array_to_string(list_transform(regexp_extract_all({expr}, '(\\p{{L}}+|\\P{{L}}+)'), "
+            "lambda x: upper(x[1]) || lower(x[2:])), '')")
+
+
+_TITLE = title_sql("piece")
+WS_SQL = _WS
 
 _SENIORITY = " ".join(f"WHEN {_quote(v)} THEN {i + 1}" for i, v in enumerate(rules.SENIORITY_LEVELS))
 _HIRING = " ".join(f"WHEN {_quote(k)} THEN {_quote(v)}" for k, v in rules.HIRING_TIER_MAP.items())

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hirelens import rules
 from hirelens.functions import skills as skill_fns
-from hirelens.operators import audit, cleaning, dedup, features, insights, validation
+from hirelens.operators import audit, cleaning, dedup, features, insights, market, validation
 from hirelens.operators.skills_table import explode_skills
 from hirelens.plans.clean import CleanResult, clean_postings
 from hirelens.sources import tables
@@ -206,3 +206,29 @@ def recent_velocity_trend(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def location_salary(spark: SparkSession, base_dir: str) -> DataFrame:
     return insights.location_salary(cleaned(spark, base_dir).jobs)
+
+
+# Further market views ---------------------------------------------------------
+
+def skill_monthly_share(spark: SparkSession, base_dir: str) -> DataFrame:
+    return market.skill_monthly_share(cleaned(spark, base_dir).jobs)
+
+
+def skill_pair_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return market.skill_pair_counts(cleaned(spark, base_dir).jobs)
+
+
+def salary_by_skill_seniority(spark: SparkSession, base_dir: str) -> DataFrame:
+    return market.salary_by_skill_seniority(cleaned(spark, base_dir).pairs)
+
+
+def employer_posting_volume(spark: SparkSession, base_dir: str) -> DataFrame:
+    return market.employer_posting_volume(cleaned(spark, base_dir).jobs)
+
+
+def salary_band_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    return market.salary_band_distribution(cleaned(spark, base_dir).jobs)
+
+
+def remote_share_by_location(spark: SparkSession, base_dir: str) -> DataFrame:
+    return market.remote_share_by_location(cleaned(spark, base_dir).jobs)

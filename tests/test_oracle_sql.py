@@ -3,7 +3,9 @@
 import pytest
 
 from hirelens import tasks
+from hirelens.operators import audit_sql as A
 from hirelens.operators import insights_sql as I
+from hirelens.operators import market_sql as M
 from hirelens.plans import clean_sql as C
 from tests.support import diff, duck
 
@@ -40,6 +42,19 @@ CASES = [
     ("weekly_totals", I.WEEKLY_TOTALS_SQL),
     ("recent_velocity_trend", I.RECENT_VELOCITY_TREND_SQL),
     ("location_salary", I.LOCATION_SALARY_SQL),
+    ("cleaning_funnel", A.CLEANING_FUNNEL_SQL),
+    ("cleaning_rule_counts", A.CLEANING_RULE_COUNTS_SQL),
+    ("null_profile", A.NULL_PROFILE_SQL),
+    ("source_quality", A.SOURCE_QUALITY_SQL),
+    ("repost_counts", A.REPOST_COUNTS_SQL),
+    ("duplicate_content_groups", A.DUPLICATE_CONTENT_GROUPS_SQL),
+    ("skill_alias_coverage", A.SKILL_ALIAS_COVERAGE_SQL),
+    ("skill_monthly_share", M.SKILL_MONTHLY_SHARE_SQL),
+    ("skill_pair_counts", M.SKILL_PAIR_COUNTS_SQL),
+    ("salary_by_skill_seniority", M.SALARY_BY_SKILL_SENIORITY_SQL),
+    ("employer_posting_volume", M.EMPLOYER_POSTING_VOLUME_SQL),
+    ("salary_band_distribution", M.SALARY_BAND_DISTRIBUTION_SQL),
+    ("remote_share_by_location", M.REMOTE_SHARE_BY_LOCATION_SQL),
 ]
 
 
