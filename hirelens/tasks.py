@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hirelens import rules
 from hirelens.functions import skills as skill_fns
-from hirelens.operators import audit, cleaning, dedup, features, insights, market, validation
+from hirelens.operators import audit, cards, cleaning, dedup, features, insights, market, validation
 from hirelens.operators.skills_table import explode_skills
 from hirelens.plans.clean import CleanResult, clean_postings
-from hirelens.sources import tables
+from hirelens.sources import pages, tables
 
 
 def cleaned(spark: SparkSession, base_dir: str, as_of=rules.DEFAULT_AS_OF) -> CleanResult:
@@ -232,3 +232,17 @@ def salary_band_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def remote_share_by_location(spark: SparkSession, base_dir: str) -> DataFrame:
     return market.remote_share_by_location(cleaned(spark, base_dir).jobs)
+
+
+# Job cards from stored result pages --------------------------------------------
+
+def extract_job_cards(spark: SparkSession, base_dir: str) -> DataFrame:
+    return pages.extract_job_cards(tables.board_pages(spark, base_dir))
+
+
+def card_salary_midpoint(spark: SparkSession, base_dir: str) -> DataFrame:
+    return cards.card_salary_midpoint(pages.extract_job_cards(tables.board_pages(spark, base_dir)))
+
+
+def dedup_job_cards(spark: SparkSession, base_dir: str) -> DataFrame:
+    return cards.dedup_job_cards(pages.extract_cards_with_time(tables.board_pages(spark, base_dir)))
