@@ -7,19 +7,51 @@ analyse cleaned postings run the cleaning first with the default ``as_of``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hirelens import rules
 from hirelens.functions import skills as skill_fns
 from hirelens.operators import audit, cards, cleaning, dedup, features, insights, market, validation
 from hirelens.operators.skills_table import explode_skills
+from hirelens.plans import reports, run
 from hirelens.plans.clean import CleanResult, clean_postings
-from hirelens.sources import pages, tables
+from hirelens.plans.storage import CheckpointDirUnset, new_table_path
+from hirelens.schemas import RAW_SCHEMA
+from hirelens.sources import export, pages, tables
+
+
+# Cleaning results of this process, reused while their input files are unchanged.
+_CLEANED = {}
+_INPUTS = ("raw_postings", "skill_aliases", "blocked_skills")
+
+
+def input_version(spark: SparkSession, paths) -> tuple:
+    """File count, total size and latest modification time of each input
+    (file metadata only; no data is read)."""
+    out = []
+    for p in paths:
+        row = (spark.read.format("binaryFile").load(p)
+               .agg(F.count(F.lit(1)).alias("n"), F.sum("length").alias("size"),
+                    F.max("modificationTime").alias("mtime")).first())
+        out.append((p, row["n"], row["size"], str(row["mtime"])))
+    return tuple(out)
 
 
 def cleaned(spark: SparkSession, base_dir: str, as_of=rules.DEFAULT_AS_OF) -> CleanResult:
-    """Run the cleaning job over the folder's raw postings."""
-    return clean_postings(tables.raw_postings(spark, base_dir), tables.skill_aliases(spark, base_dir),
-                          tables.blocked_skills(spark, base_dir), as_of=as_of)
+    """Run the cleaning job over the folder's raw postings.
+
+    The validated lines are materialised once; later jobs of the same
+    session over the same, unchanged input files reuse that result instead
+    of cleaning again."""
+    paths = [tables.table_path(base_dir, t) for t in _INPUTS]
+    key = (spark.sparkContext.applicationId, base_dir, str(as_of), input_version(spark, paths))
+    hit = _CLEANED.get(key)
+    if hit is not None:
+        return hit
+    res = clean_postings(tables.raw_postings(spark, base_dir), tables.skill_aliases(spark, base_dir),
+                         tables.blocked_skills(spark, base_dir), as_of=as_of)
+    _CLEANED[key] = res
+    return res
 
 
 def _rules(spark: SparkSession, base_dir: str) -> skill_fns.SkillRules:
@@ -246,3 +278,34 @@ def card_salary_midpoint(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def dedup_job_cards(spark: SparkSession, base_dir: str) -> DataFrame:
     return cards.dedup_job_cards(pages.extract_cards_with_time(tables.board_pages(spark, base_dir)))
+
+
+# Reports, export and the end-to-end run ---------------------------------------
+
+def cleaning_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    res = cleaned(spark, base_dir)
+    return reports.cleaning_report(res.raw, res.checked, res.jobs, tables.table_path(base_dir, "raw_postings"))
+
+
+def insight_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    res = cleaned(spark, base_dir)
+    summary, _ = reports.insight_report(spark, res.jobs, res.pairs)
+    return summary
+
+
+def _scratch(spark: SparkSession, name: str) -> str:
+    path = new_table_path(spark, name)
+    if path is None:
+        raise CheckpointDirUnset("set spark.checkpoint.dir to a shared folder for job outputs")
+    return path
+
+
+def export_raw_csv(spark: SparkSession, base_dir: str) -> DataFrame:
+    stored = spark.read.schema(RAW_SCHEMA).parquet(tables.table_path(base_dir, "raw_postings"))
+    return export.export_raw_csv(spark, stored, _scratch(spark, "raw-export"))
+
+
+def end_to_end_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    return run.end_to_end_run(spark, tables.raw_postings(spark, base_dir), tables.skill_aliases(spark, base_dir),
+                              tables.blocked_skills(spark, base_dir), _scratch(spark, "end-to-end"),
+                              input_name=tables.table_path(base_dir, "raw_postings"))
