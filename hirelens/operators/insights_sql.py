@@ -174,3 +174,6 @@ LOCATION_SALARY_SQL = with_cleaned(f"""
 SELECT location, round_even(median(salary_midpoint), 0) AS median_salary, count(*) AS count
 FROM jobs WHERE salary_midpoint IS NOT NULL AND location IS NOT NULL
 GROUP BY 1 HAVING count(*) >= {rules.MIN_LOCATION_SALARIES}""")
+
+# Postings per skill over all cleaned postings (every skill).
+SKILL_COUNTS_SQL = with_cleaned("SELECT skill, count(*) AS job_count FROM pairs GROUP BY skill")

@@ -13,11 +13,14 @@ from hirelens import rules
 from hirelens.functions import skills as skill_fns
 from hirelens.operators import audit, cards, cleaning, dedup, features, insights, market, validation
 from hirelens.operators.skills_table import explode_skills
-from hirelens.plans import reports, run
+from hirelens.plans import incremental, reports, run
 from hirelens.plans.clean import CleanResult, clean_postings
 from hirelens.plans.storage import CheckpointDirUnset, new_table_path
 from hirelens.schemas import RAW_SCHEMA
 from hirelens.sources import export, pages, tables
+from hirelens.streaming import aggregates as streaming_aggregates
+from hirelens.streaming import cards as streaming_cards
+from hirelens.streaming import postings as streaming_postings
 
 
 # Cleaning results of this process, reused while their input files are unchanged.
@@ -309,3 +312,49 @@ def end_to_end_run(spark: SparkSession, base_dir: str) -> DataFrame:
     return run.end_to_end_run(spark, tables.raw_postings(spark, base_dir), tables.skill_aliases(spark, base_dir),
                               tables.blocked_skills(spark, base_dir), _scratch(spark, "end-to-end"),
                               input_name=tables.table_path(base_dir, "raw_postings"))
+
+
+# Incremental cleaning -----------------------------------------------------------
+
+# Deliveries the stored runs are split into when a whole table is merged at once.
+INCREMENTAL_DELIVERIES = 4
+
+
+def incremental_clean(spark: SparkSession, base_dir: str) -> DataFrame:
+    raw = tables.raw_postings(spark, base_dir)
+    n_runs = raw.select("scraped_at").distinct().count()
+    per = max(1, -(-n_runs // INCREMENTAL_DELIVERIES))
+    return incremental.incremental_clean(spark, raw, tables.skill_aliases(spark, base_dir),
+                                         tables.blocked_skills(spark, base_dir), _scratch(spark, "posting-store"),
+                                         runs_per_delivery=per)
+
+
+# Streaming -------------------------------------------------------------------
+
+def _stream_store(spark: SparkSession, base_dir: str):
+    store_root = _scratch(spark, "posting-stream")
+    return streaming_postings.stream_clean_postings(
+        spark, base_dir, tables.skill_aliases(spark, base_dir), tables.blocked_skills(spark, base_dir), store_root,
+        pattern="raw_postings.parquet")
+
+
+def stream_dedup_postings(spark: SparkSession, base_dir: str) -> DataFrame:
+    return streaming_postings.stream_dedup_postings(spark, base_dir, _scratch(spark, "dedup-stream"),
+                                                    pattern="raw_postings.parquet")
+
+
+def stream_clean_postings(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _stream_store(spark, base_dir).jobs()
+
+
+def stream_weekly_postings(spark: SparkSession, base_dir: str) -> DataFrame:
+    return streaming_aggregates.stream_weekly_postings(spark, _stream_store(spark, base_dir))
+
+
+def stream_skill_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return streaming_aggregates.stream_skill_counts(spark, _stream_store(spark, base_dir))
+
+
+def stream_job_cards(spark: SparkSession, base_dir: str) -> DataFrame:
+    return streaming_cards.stream_job_cards(spark, base_dir, _scratch(spark, "card-stream"),
+                                            pattern="board_pages.parquet")
