@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from hirelens import rules
 from hirelens.operators import audit, insights
+from hirelens.plans.storage import small_frame
 from hirelens.schemas import JOBS_NAMES, POSTING_NAMES
 
 STEP_TYPE = T.StructType([
@@ -286,9 +287,10 @@ def insight_report(spark: SparkSession, jobs: DataFrame, pairs: DataFrame):
         doc[key] = entry
         summary.append((key, TITLES[key], got.get("insight"), None, len(data), total))
     report = {"generated_at": _dt.datetime.now().isoformat(), "total_jobs_analyzed": total, "insights": doc}
-    return spark.createDataFrame(summary, SUMMARY_SCHEMA), json.dumps(report, indent=2, allow_nan=False)
+    return small_frame(spark, summary, SUMMARY_SCHEMA), json.dumps(report, indent=2, allow_nan=False)
 
 
 def write_text(spark: SparkSession, text: str, path: str) -> None:
     """Write one text document to ``path`` (a folder with one part file)."""
-    spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("overwrite").text(path)
+    small_frame(spark, [(text,)], T.StructType([T.StructField("value", T.StringType())])).write.mode(
+        "overwrite").text(path)

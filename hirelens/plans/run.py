@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from hirelens import rules
 from hirelens.plans import reports
 from hirelens.plans.clean import clean_postings
+from hirelens.plans.storage import small_frame
 from hirelens.schemas import JOBS_SCHEMA, PAIRS_SCHEMA
 
 RESULT_SCHEMA = T.StructType([T.StructField("output", T.StringType()), T.StructField("rows", T.LongType())])
@@ -46,7 +47,7 @@ def end_to_end_run(spark: SparkSession, raw: DataFrame, aliases: DataFrame, bloc
     reports.write_text(spark, doc, f"{base}/insight_report")
     counts = [("jobs", jobs.count()), ("pairs", pairs.count()), ("cleaning_report", 1),
               ("insight_report", summary.count())]
-    result = spark.createDataFrame(counts, RESULT_SCHEMA)
+    result = small_frame(spark, counts, RESULT_SCHEMA)
     # Publishing is the last step: a marker naming the completed run.
     result.coalesce(1).write.mode("errorifexists").json(f"{out_dir.rstrip('/')}/published/{run_id}")
     return result

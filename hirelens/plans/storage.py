@@ -7,6 +7,7 @@ import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 class CheckpointDirUnset(RuntimeError):
@@ -67,3 +68,18 @@ def materialize(df: DataFrame, name: str = "table") -> DataFrame:
     df = df.persist(StorageLevel.MEMORY_AND_DISK)
     df.count()
     return df
+
+
+def empty_frame(spark: SparkSession, schema) -> DataFrame:
+    """An empty DataFrame of ``schema``, planned in the JVM (no Python tasks)."""
+    return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def small_frame(spark: SparkSession, rows, schema) -> DataFrame:
+    """A DataFrame of a few literal rows (reports, run records), planned in the JVM."""
+    if not rows:
+        return empty_frame(spark, schema)
+    structs = [F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(row, schema.fields)])
+               for row in rows]
+    return spark.range(1).select(F.inline(F.array(*structs))).select(
+        *[F.col(f.name).cast(f.dataType) for f in schema.fields])

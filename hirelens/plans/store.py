@@ -33,6 +33,7 @@ from hirelens.operators import dedup as dd
 from hirelens.operators import features, validation
 from hirelens.operators.skills_table import explode_skills
 from hirelens.plans.clean import standardized_lines
+from hirelens.plans.storage import empty_frame, small_frame
 from hirelens.schemas import JOBS_NAMES, RAW_SCHEMA
 
 BATCH = "batch"
@@ -73,7 +74,7 @@ class PostingStore:
     def read(self, table: str, schema: T.StructType) -> DataFrame:
         batches = self.committed()
         if not batches:
-            return self.spark.createDataFrame([], schema)
+            return empty_frame(self.spark, schema)
         full = T.StructType(list(schema.fields) + [T.StructField(BATCH, T.LongType())])
         df = self.spark.read.schema(full).parquet(self.path(table))
         return df.where(F.col(BATCH).isin(batches)).drop(BATCH)
@@ -113,7 +114,8 @@ class PostingStore:
                         "role_salaries", batch_id)
             self._emit(valid.drop("reason", "salary_parsed"), batch_id)
         record = json.dumps({BATCH: batch_id, "runs": sorted(runs)})
-        self.spark.createDataFrame([(record,)], "value string").coalesce(1).write.mode("overwrite").text(
+        small_frame(self.spark, [(record,)], T.StructType([T.StructField("value", T.StringType())])).write.mode(
+            "overwrite").text(
             f"{self.path('commits')}/{BATCH}={batch_id}")
         return True
 

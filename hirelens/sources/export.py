@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hirelens.plans.storage import empty_frame
 from hirelens.schemas import RAW_SCHEMA
 
 # Write and read options that keep text exactly: doubled quotes inside quoted
@@ -28,5 +29,5 @@ def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
 def export_raw_csv(spark: SparkSession, raw: DataFrame, path: str) -> DataFrame:
     """Export and read back; an empty input gives an empty result and no file."""
     if not write_raw_csv(raw, path):
-        return spark.createDataFrame([], RAW_SCHEMA)
+        return empty_frame(spark, RAW_SCHEMA)
     return read_raw_csv(spark, path)
