@@ -177,3 +177,8 @@ GROUP BY 1 HAVING count(*) >= {rules.MIN_LOCATION_SALARIES}""")
 
 # Postings per skill over all cleaned postings (every skill).
 SKILL_COUNTS_SQL = with_cleaned("SELECT skill, count(*) AS job_count FROM pairs GROUP BY skill")
+
+# Skills listed on at least one percent of postings, with their posting counts.
+FREQUENT_SKILLS_SQL = with_cleaned("""
+SELECT skill, count(*) AS job_count FROM pairs GROUP BY skill
+HAVING count(*) >= 0.01 * (SELECT count(*) FROM jobs)""")

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from hirelens import rules
 from hirelens.functions import skills as skill_fns
-from hirelens.operators import audit, cards, cleaning, dedup, features, insights, market, validation
+from hirelens.operators import (approx, audit, cards, cleaning, dedup, features, groups, insights, learn, market,
+                                similarity, validation)
 from hirelens.operators.skills_table import explode_skills
 from hirelens.plans import incremental, reports, run
 from hirelens.plans.clean import CleanResult, clean_postings
@@ -358,3 +359,37 @@ def stream_skill_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 def stream_job_cards(spark: SparkSession, base_dir: str) -> DataFrame:
     return streaming_cards.stream_job_cards(spark, base_dir, _scratch(spark, "card-stream"),
                                             pattern="board_pages.parquet")
+
+
+# Approximate summaries, grouping, similarity and learned jobs ------------------
+
+def approx_salary_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return approx.approx_salary_quantiles(cleaned(spark, base_dir).jobs)
+
+
+def approx_distinct_employers_per_skill(spark: SparkSession, base_dir: str) -> DataFrame:
+    return approx.approx_distinct_employers_per_skill(cleaned(spark, base_dir).jobs)
+
+
+def approx_top_skills(spark: SparkSession, base_dir: str) -> DataFrame:
+    return approx.approx_top_skills(cleaned(spark, base_dir).jobs)
+
+
+def company_name_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    return groups.company_name_groups(tables.raw_postings(spark, base_dir))
+
+
+def skill_cooccurrence_components(spark: SparkSession, base_dir: str) -> DataFrame:
+    return groups.skill_cooccurrence_components(cleaned(spark, base_dir).jobs)
+
+
+def near_duplicate_postings(spark: SparkSession, base_dir: str) -> DataFrame:
+    return similarity.near_duplicate_postings(_normalized(spark, base_dir))
+
+
+def role_from_title(spark: SparkSession, base_dir: str) -> DataFrame:
+    return learn.role_from_title(cleaned(spark, base_dir).jobs, extract_job_cards(spark, base_dir))
+
+
+def salary_estimate(spark: SparkSession, base_dir: str) -> DataFrame:
+    return learn.salary_estimate(cleaned(spark, base_dir).jobs)
