@@ -140,3 +140,8 @@ __all__ = [
     "cleaning_funnel", "cleaning_rule_counts", "null_profile", "null_summary", "source_quality",
     "repost_counts", "duplicate_content_groups", "skill_alias_coverage",
 ]
+
+
+def quarantine_reason_counts(quarantine: DataFrame) -> DataFrame:
+    """How many deduplicated lines each validation rule set aside."""
+    return quarantine.groupBy("reason").agg(F.count(F.lit(1)).alias("lines"))

@@ -66,3 +66,6 @@ cov_named AS (SELECT cov.token, coalesce(a.canonical, {title_sql('cov.token')})
                  cov.lines FROM cov LEFT JOIN skill_aliases a ON a.alias = cov.token)
 SELECT token, CASE WHEN length(name) >= {rules.MIN_SKILL_LENGTH} THEN name END AS canonical, via_alias, lines
 FROM cov_named""")
+
+QUARANTINE_REASON_COUNTS_SQL = with_cleaned(
+    "SELECT reason, count(*) AS lines FROM checked WHERE reason IS NOT NULL GROUP BY reason")

@@ -393,3 +393,7 @@ def role_from_title(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def salary_estimate(spark: SparkSession, base_dir: str) -> DataFrame:
     return learn.salary_estimate(cleaned(spark, base_dir).jobs)
+
+
+def quarantine_reason_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return audit.quarantine_reason_counts(cleaned(spark, base_dir).quarantine)

@@ -7,6 +7,7 @@ from hirelens.operators import audit_sql as A
 from hirelens.operators import insights_sql as I
 from hirelens.operators import market_sql as M
 from hirelens.plans import clean_sql as C
+from hirelens.plans import run_sql as R
 from tests.support import diff, duck
 
 CASES = [
@@ -55,6 +56,9 @@ CASES = [
     ("employer_posting_volume", M.EMPLOYER_POSTING_VOLUME_SQL),
     ("salary_band_distribution", M.SALARY_BAND_DISTRIBUTION_SQL),
     ("remote_share_by_location", M.REMOTE_SHARE_BY_LOCATION_SQL),
+    ("quarantine_reason_counts", A.QUARANTINE_REASON_COUNTS_SQL),
+    ("approx_top_skills", I.FREQUENT_SKILLS_SQL),
+    ("export_raw_csv", R.EXPORT_RAW_CSV_SQL),
 ]
 
 
