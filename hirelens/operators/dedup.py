@@ -15,6 +15,8 @@ whole rows is needed.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hirelens.plans.parallelism import spread
+
 ORDER_COLUMN = "line_no"
 ROW_ID = "_row_id"
 ID_KEY = ("job_id",)
@@ -54,13 +56,15 @@ def dedup_postings(raw: DataFrame, id_key=ID_KEY, content_key=CONTENT_KEY,
     """Keep the first line per ``job_id``, then the first surviving line per
     (title, company, location, date_posted). Raw text is compared exactly,
     nulls equal nulls. A line delivered twice comes out once."""
-    tagged = with_row_id(raw)
+    # Ids are assigned on the scan's own partitions, before any shuffle, so
+    # every branch of the plan sees the same id for the same row.
+    tagged = spread(with_row_id(raw), ROW_ID)
     kept = kept_row_ids(tagged, id_key, content_key, order_col)
     return tagged.join(kept, ROW_ID, "left_semi").select(*raw.columns)
 
 
 def first_per_id(raw: DataFrame, id_key=ID_KEY, order_col: str = ORDER_COLUMN) -> DataFrame:
     """Rows of the first pass only: first line per ``job_id``, copies once."""
-    tagged = with_row_id(raw)
+    tagged = spread(with_row_id(raw), ROW_ID)
     kept = first_rows(tagged.select(ROW_ID, order_col, *id_key), id_key, order_col).select(ROW_ID)
     return tagged.join(kept, ROW_ID, "left_semi").select(*raw.columns)
