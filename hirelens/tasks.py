@@ -332,11 +332,22 @@ def incremental_clean(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # Streaming -------------------------------------------------------------------
 
+_STREAM_STORES = {}
+
+
 def _stream_store(spark: SparkSession, base_dir: str):
-    store_root = _scratch(spark, "posting-stream")
-    return streaming_postings.stream_clean_postings(
-        spark, base_dir, tables.skill_aliases(spark, base_dir), tables.blocked_skills(spark, base_dir), store_root,
-        pattern="raw_postings.parquet")
+    """The store of the cleaning stream over the folder's raw lines; reused
+    by later jobs of the session while the input files are unchanged (the
+    downstream streams read what it emitted)."""
+    paths = [tables.table_path(base_dir, t) for t in _INPUTS]
+    key = (spark.sparkContext.applicationId, base_dir, input_version(spark, paths))
+    store = _STREAM_STORES.get(key)
+    if store is None:
+        store = streaming_postings.stream_clean_postings(
+            spark, base_dir, tables.skill_aliases(spark, base_dir), tables.blocked_skills(spark, base_dir),
+            _scratch(spark, "posting-stream"), pattern="raw_postings.parquet")
+        _STREAM_STORES[key] = store
+    return store
 
 
 def stream_dedup_postings(spark: SparkSession, base_dir: str) -> DataFrame:
