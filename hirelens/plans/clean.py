@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from hirelens import rules
 from hirelens.functions import skills as skill_fns
 from hirelens.functions.numeric import parse_plain_number
-from hirelens.functions.salary import annualize
 from hirelens.operators import cleaning, dedup, features, validation
 from hirelens.operators.skills_table import explode_skills
 from hirelens.plans.storage import materialize
@@ -89,7 +88,3 @@ def clean_postings(raw: DataFrame, aliases: DataFrame, blocked: DataFrame,
         quarantine=validation.quarantined(checked),
     )
 
-
-def rule_audit_columns(df: DataFrame) -> DataFrame:
-    """Adds ``salary_parsed`` and the annual amount before bounds (for audits)."""
-    return df.withColumn("salary_annual", annualize(F.col("salary_parsed")))
