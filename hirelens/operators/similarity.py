@@ -1,9 +1,9 @@
 """Near-duplicate postings by MinHash locality-sensitive hashing.
 
 Descriptions become sets of word 3-shingles hashed to 64 bits, and each set
-gets ``bands * rows`` MinHash values; both are computed per Arrow batch by a
-vectorised pandas UDF (numpy for the hash matrix).
-Each band of ``rows`` values is hashed to a bucket. Postings sharing a
+gets ``bands * rows`` MinHash values, each band of ``rows`` values hashed to
+one bucket key; all of it is computed per Arrow batch by a vectorised pandas
+UDF (numpy for the hash matrix), so only the set and the band keys are kept. Postings sharing a
 bucket in any band are candidates, and every candidate's exact Jaccard
 index is computed from the shingle sets, so reported similarities are exact.
 With 12 bands of 9 rows a pair at similarity 0.9 becomes a candidate with
@@ -47,32 +47,34 @@ def text_shingles(text: str, width: int = SHINGLE_WIDTH) -> set:
     return {" ".join(words[i:i + width]) for i in range(len(words) - width + 1)}
 
 
-def _shingle_batches(n_hashes: int, seed: int = SEED, width: int = SHINGLE_WIDTH):
-    a, b = _coefficients(n_hashes, seed)
+def _shingle_batches(bands: int, rows: int, seed: int = SEED, width: int = SHINGLE_WIDTH):
+    a, b = _coefficients(bands * rows, seed)
 
-    def shingle_and_sign(texts: pd.Series) -> pd.DataFrame:
+    def shingle_and_band(texts: pd.Series) -> pd.DataFrame:
         import xxhash
 
-        sets, sigs = [], []
+        sets, keys = [], []
         for text in texts:
             sh = sorted(xxhash.xxh64_intdigest(s.encode("utf-8")) for s in text_shingles(text, width))
             if not sh:
                 sets.append([])
-                sigs.append([])
+                keys.append([])
                 continue
             x = np.array(sh, dtype=np.uint64)
             # One hash function per row: (a * x + b) with 64-bit wrap-around,
             # keeping the high bits; MinHash is the minimum over the set.
-            h = (np.outer(a, x) + b[:, None]) >> np.uint64(3)
+            sig = ((np.outer(a, x) + b[:, None]) >> np.uint64(3)).min(axis=1)
+            # Each band of ``rows`` MinHash values becomes one bucket key.
+            keys.append([xxhash.xxh64_intdigest(sig[j * rows:(j + 1) * rows].tobytes()) - (1 << 63)
+                         for j in range(bands)])
             sets.append(x.view(np.int64).tolist())
-            sigs.append(h.min(axis=1).view(np.int64).tolist())
-        return pd.DataFrame({"sh": sets, "sig": sigs})
+        return pd.DataFrame({"sh": sets, "buckets": keys})
 
-    return shingle_and_sign
+    return shingle_and_band
 
 
 SHINGLE_SCHEMA = T.StructType([T.StructField("sh", T.ArrayType(T.LongType())),
-                               T.StructField("sig", T.ArrayType(T.LongType()))])
+                               T.StructField("buckets", T.ArrayType(T.LongType()))])
 
 
 def _ship_by_value():
@@ -81,11 +83,11 @@ def _ship_by_value():
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def shingles_and_signature(text_col, n_hashes: int = BANDS * ROWS):
-    """Struct of the sorted 64-bit shingle hashes and the MinHash signature,
-    computed per Arrow batch on the executors."""
+def shingles_and_buckets(text_col, bands: int = BANDS, rows: int = ROWS):
+    """Struct of the sorted 64-bit shingle hashes and one LSH bucket key per
+    band, computed per Arrow batch on the executors."""
     _ship_by_value()
-    return F.pandas_udf(_shingle_batches(n_hashes), SHINGLE_SCHEMA)(text_col)
+    return F.pandas_udf(_shingle_batches(bands, rows), SHINGLE_SCHEMA)(text_col)
 
 
 def near_duplicate_postings(lines: DataFrame, threshold: float = 0.9, bands: int = BANDS,
@@ -96,13 +98,11 @@ def near_duplicate_postings(lines: DataFrame, threshold: float = 0.9, bands: int
     # (the candidate pairs are joined back on the same key).
     docs = (lines.where(F.col("job_id").isNotNull() & F.col("description_snippet").isNotNull())
                  .select("job_id", "description_snippet").repartition("job_id")
-                 .select("job_id", shingles_and_signature(F.col("description_snippet"), bands * rows).alias("s"))
-                 .select("job_id", "s.sh", "s.sig")
+                 .select("job_id", shingles_and_buckets(F.col("description_snippet"), bands, rows).alias("s"))
+                 .select("job_id", "s.sh", "s.buckets")
                  .where(F.size("sh") > 0))
     docs = materialize(docs, "shingles")
-    buckets = docs.select("job_id", F.posexplode(F.transform(
-        F.sequence(F.lit(0), F.lit(bands - 1)),
-        lambda j: F.xxhash64(F.slice("sig", j * F.lit(rows) + F.lit(1), rows)))).alias("band", "bucket"))
+    buckets = docs.select("job_id", F.posexplode("buckets").alias("band", "bucket"))
     a = buckets.select(F.col("job_id").alias("job_id_a"), "band", "bucket")
     b = buckets.select(F.col("job_id").alias("job_id_b"), "band", "bucket")
     cand = (a.join(b, ["band", "bucket"]).where(F.col("job_id_a") < F.col("job_id_b"))
