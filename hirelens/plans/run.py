@@ -17,27 +17,29 @@ from hirelens.plans import reports
 from hirelens.plans.clean import clean_postings
 from hirelens.plans.storage import small_frame
 from hirelens.schemas import JOBS_SCHEMA, PAIRS_SCHEMA
+from hirelens.sources import export
 
 RESULT_SCHEMA = T.StructType([T.StructField("output", T.StringType()), T.StructField("rows", T.LongType())])
 
 
-def read_clean_tables(spark: SparkSession, jobs_path: str, pairs_path: str):
+def read_clean_tables(spark: SparkSession, jobs_path: str, pairs_path: str, fmt: str = "parquet"):
     """Stored cleaned postings and pairs, with declared schemas."""
-    return (spark.read.schema(JOBS_SCHEMA).parquet(jobs_path),
-            spark.read.schema(PAIRS_SCHEMA).parquet(pairs_path))
+    return (export.read_clean_table(spark, jobs_path, JOBS_SCHEMA, fmt),
+            export.read_clean_table(spark, pairs_path, PAIRS_SCHEMA, fmt))
 
 
 def end_to_end_run(spark: SparkSession, raw: DataFrame, aliases: DataFrame, blocked: DataFrame, out_dir: str,
-                   input_name: str = "raw_postings", as_of=rules.DEFAULT_AS_OF) -> DataFrame:
-    """Clean, write both tables and the cleaning report, analyse the written
-    tables, write the insight report, then publish the run."""
+                   input_name: str = "raw_postings", as_of=rules.DEFAULT_AS_OF, fmt: str = "parquet") -> DataFrame:
+    """Clean, write both tables (Parquet, or CSV with lists joined by '|')
+    and the cleaning report, analyse the written tables, write the insight
+    report, then publish the run."""
     run_id = _dt.datetime.now().strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
     base = f"{out_dir.rstrip('/')}/runs/{run_id}"
     res = clean_postings(raw, aliases, blocked, as_of=as_of)
-    res.jobs.write.mode("errorifexists").parquet(f"{base}/jobs")
-    res.pairs.write.mode("errorifexists").parquet(f"{base}/pairs")
+    export.write_clean_postings(res.jobs, f"{base}/jobs", fmt)
+    export.write_skill_pairs(res.pairs, f"{base}/pairs", fmt)
     res.quarantine.write.mode("errorifexists").parquet(f"{base}/quarantine")
-    jobs, pairs = read_clean_tables(spark, f"{base}/jobs", f"{base}/pairs")
+    jobs, pairs = read_clean_tables(spark, f"{base}/jobs", f"{base}/pairs", fmt)
     report = reports.cleaning_report(res.raw, res.checked, jobs, input_name)
     reports.write_json_report(report, f"{base}/cleaning_report")
     summary, doc = reports.insight_report(spark, jobs, pairs)
