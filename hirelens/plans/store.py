@@ -121,15 +121,16 @@ class PostingStore:
 
     def _emit(self, valid: DataFrame, batch_id: int) -> None:
         """Append the batch's valid lines to ``emitted`` for downstream streams.
-        Written once: a repeated merge of the batch leaves it as it is, so a
-        stream reading ``emitted`` never sees a batch twice."""
+        Written once: a repeated merge of the batch leaves committed output
+        as it is, so a stream reading ``emitted`` never sees a batch twice.
+        (Files appear only at job commit; hidden in-progress files do not
+        count.)"""
         target = f"{self.path('emitted')}/{BATCH}={batch_id}"
-        marker = self.spark.read.format("binaryFile").option("pathGlobFilter", "_SUCCESS")
         try:
-            if marker.load(target).limit(1).count() > 0:
+            if self.spark.read.format("binaryFile").load(target).select("path").limit(1).count() > 0:
                 return
         except Exception:
-            pass
+            pass  # nothing written yet
         valid.write.mode("overwrite").parquet(target)
 
     def read_batch(self, table: str, batch_id: int) -> DataFrame:

@@ -71,3 +71,12 @@ def test_streams_resume_and_match_batch(spark, small_dir, scratch):
 def test_card_stream_matches_batch(spark, small_dir, scratch):
     out = card_stream.stream_job_cards(spark, small_dir, os.path.join(scratch, "cards"), pattern="board_pages.parquet")
     _same(out, tasks.extract_job_cards(spark, small_dir))
+
+
+def test_emitted_batch_is_written_once(spark, scratch):
+    store = PostingStore(spark, os.path.join(scratch, "store-emit"))
+    first = spark.range(3).select(F.col("id").alias("line_no"))
+    store._emit(first, 7)
+    store._emit(spark.range(5).select(F.col("id").alias("line_no")), 7)  # a repeated merge of batch 7
+    got = spark.read.parquet(store.path("emitted")).collect()
+    assert sorted(r.line_no for r in got) == [0, 1, 2]
