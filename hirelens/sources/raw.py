@@ -65,7 +65,7 @@ def read_raw_postings(spark: SparkSession, path: str, fmt: str = "parquet",
         # Read every field as text so no NA token is lost to a failed cast,
         # then cast with try_cast semantics after nulling the tokens.
         text_schema = ", ".join(f"`{n}` string" for n in RAW_NAMES)
-        text = spark.read.options(**opts, nullValue=None, emptyValue="").schema(text_schema).csv(path)
+        text = spark.read.options(**opts).schema(text_schema).csv(path)
         text = null_tokens(text, tokens)
         return text.select(*[
             F.col(f.name).try_cast(f.dataType).alias(f.name) for f in RAW_SCHEMA.fields

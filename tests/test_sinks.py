@@ -44,3 +44,19 @@ def test_odd_rows_match_reference_sql(spark):
                       ("quarantine_invalid", C.QUARANTINE_INVALID_SQL)]:
         problems = diff(getattr(tasks, name)(spark, odd), con, sql)
         assert not problems, name + "\n" + "\n".join(problems)
+
+
+def test_read_raw_postings_from_csv(spark, small_dir, scratch):
+    from pyspark.sql import functions as F
+    from hirelens.sources import raw as raw_source, tables
+    from hirelens.schemas import RAW_SCHEMA
+    stored = spark.read.schema(RAW_SCHEMA).parquet(tables.table_path(small_dir, "raw_postings"))
+    path = os.path.join(scratch, "raw-for-csv-read")
+    export.write_raw_csv(stored, path)
+    from_csv = raw_source.read_raw_postings(spark, path, fmt="csv")
+    _same(from_csv, tables.raw_postings(spark, small_dir))
+    missing = os.path.join(scratch, "raw-missing-cols")
+    stored.drop("salary_midpoint").write.options(header=True).csv(missing)
+    import pytest
+    with pytest.raises(raw_source.MissingColumnsError):
+        raw_source.read_raw_postings(spark, missing, fmt="csv")
