@@ -71,8 +71,8 @@ class PostingStore:
             return set()
         return {run for r in rows for run in (r["runs"] or [])}
 
-    def read(self, table: str, schema: T.StructType) -> DataFrame:
-        batches = self.committed()
+    def read(self, table: str, schema: T.StructType, batches=None) -> DataFrame:
+        batches = self.committed() if batches is None else batches
         if not batches:
             return empty_frame(self.spark, schema)
         full = T.StructType(list(schema.fields) + [T.StructField(BATCH, T.LongType())])
@@ -85,14 +85,17 @@ class PostingStore:
         df.write.mode("overwrite").parquet(f"{self.path(table)}/{BATCH}={batch_id}")
 
     def merge(self, batch_raw: DataFrame, batch_id: int, skill_rules, as_of=rules.DEFAULT_AS_OF,
-              runs=(), clean: bool = True) -> bool:
+              runs=(), clean: bool = True, emit: bool = False) -> bool:
         """Merge one delivery of raw lines (NA tokens already nulled).
+        ``emit`` also appends the batch's valid lines for downstream streams.
         Returns False when the batch was merged before."""
-        if batch_id in self.committed():
+        done = self.committed()
+        if batch_id in done:
             return False
         content = list(dd.CONTENT_KEY)
-        seen_ids = self.read("seen_ids", T.StructType([T.StructField("job_id", T.StringType())]))
-        seen_content = self.read("seen_content", T.StructType([f for f in RAW_SCHEMA.fields if f.name in content]))
+        seen_ids = self.read("seen_ids", T.StructType([T.StructField("job_id", T.StringType())]), done)
+        seen_content = self.read("seen_content", T.StructType([f for f in RAW_SCHEMA.fields if f.name in content]),
+                                 done)
         tagged = dd.with_row_id(batch_raw)
         keys = tagged.select(dd.ROW_ID, "line_no", "job_id", *content)
         fresh = keys.join(seen_ids, _null_safe(keys, seen_ids, ["job_id"]), "left_anti")
@@ -112,7 +115,8 @@ class PostingStore:
             self._write(valid.where(F.col("salary_midpoint").isNotNull())
                         .groupBy("role_category", "salary_midpoint").agg(F.count(F.lit(1)).alias("n")),
                         "role_salaries", batch_id)
-            self._emit(valid.drop("reason", "salary_parsed"), batch_id)
+            if emit:
+                self._emit(valid.drop("reason", "salary_parsed"), batch_id)
         record = json.dumps({BATCH: batch_id, "runs": sorted(runs)})
         small_frame(self.spark, [(record,)], T.StructType([T.StructField("value", T.StringType())])).write.mode(
             "overwrite").text(
