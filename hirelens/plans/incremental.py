@@ -6,6 +6,7 @@ are ignored, so a re-delivered run changes nothing, and a stopped merge is
 simply repeated on restart (its partitions are overwritten, its commit
 record is written last)."""
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,8 +28,12 @@ def merge_runs(store: PostingStore, raw: DataFrame, runs, skill_rules, as_of=rul
     todo = [(first, run) for first, run in runs if run not in done]
     if not todo:
         return False
-    batch = raw.where(F.col("scraped_at").isin([run for _, run in todo]))
-    return store.merge(batch, todo[0][0], skill_rules, as_of, runs=[run for _, run in todo])
+    # The merge reads its batch several times; keep it cached while merging.
+    batch = raw.where(F.col("scraped_at").isin([run for _, run in todo])).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return store.merge(batch, todo[0][0], skill_rules, as_of, runs=[run for _, run in todo])
+    finally:
+        batch.unpersist()
 
 
 def incremental_clean(spark: SparkSession, raw: DataFrame, aliases: DataFrame, blocked: DataFrame, store_root: str,
