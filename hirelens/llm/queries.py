@@ -7,7 +7,7 @@ production parameters to a whole table and returns one row per input row.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelens.llm import credentials, decontamination, licences, mixing, quality, sharding, simhash
+from hirelens.llm import credentials, decontamination, licences, mixing, quality, sharding, simhash, substrings
 from hirelens.llm import main_text as page_text
 from hirelens.llm.texts import whole_text
 
@@ -82,3 +82,9 @@ def main_text(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every page."""
     pages = table(spark, folder, "pages").withColumn("text", page_text.main_text_column("html"))
     return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What stays of every document without the 35-word windows that occur elsewhere."""
+    docs = substrings.remove_repeated_passages(table(spark, folder, "documents").select("doc_id", "text"), window=35)
+    return docs.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
