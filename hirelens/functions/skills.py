@@ -3,7 +3,7 @@
 Alias and block lists are rule tables. When they are small (the normal case)
 they are embedded in the plan as literals, so normalisation is a narrow,
 per-row expression with no join and no shuffle. ``load_skill_rules`` checks
-the size before doing so; callers fall back to a join when it is too large.
+the size before doing so and hands larger tables on as they are, for a join.
 """
 
 from dataclasses import dataclass, field
@@ -24,19 +24,22 @@ class SkillRules:
     blocked: tuple = ()
 
 
-class RulesTooLarge(ValueError):
-    """A rule table is larger than the literal bound; use the join path."""
+@dataclass(frozen=True)
+class RuleTables:
+    """Rule tables too large to embed; normalisation joins them."""
+
+    aliases: DataFrame
+    blocked: DataFrame
 
 
-def load_skill_rules(aliases: DataFrame, blocked: DataFrame, max_rows: int = MAX_LITERAL_RULES) -> SkillRules:
-    """Read the alias and block tables into a bounded literal rule set.
+def load_skill_rules(aliases: DataFrame, blocked: DataFrame, max_rows: int = MAX_LITERAL_RULES):
+    """The rule tables as literals while each has at most ``max_rows`` rows, else as tables.
 
-    At most ``max_rows + 1`` rows of each table are fetched, so the driver never
-    receives more than the bound; a larger table raises ``RulesTooLarge``."""
+    The driver never receives more than ``max_rows + 1`` rows of either."""
     alias_rows = aliases.select("alias", "canonical").where(F.col("alias").isNotNull()).limit(max_rows + 1).collect()
     block_rows = blocked.select("term").where(F.col("term").isNotNull()).limit(max_rows + 1).collect()
     if len(alias_rows) > max_rows or len(block_rows) > max_rows:
-        raise RulesTooLarge(f"skill rule tables exceed {max_rows} rows")
+        return RuleTables(aliases, blocked)
     return SkillRules(
         aliases={r["alias"]: r["canonical"] for r in alias_rows},
         blocked=tuple(sorted({r["term"] for r in block_rows})),

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from hirelens import rules
 from hirelens.functions import skills as skill_fns
+from hirelens.functions.text import title_case
 from hirelens.functions.numeric import round_half_even
 from hirelens.functions.salary import annualize
 from hirelens.functions.text import clean_text
@@ -119,21 +120,16 @@ def duplicate_content_groups(raw: DataFrame, content_key=dedup.CONTENT_KEY) -> D
     return groups.where(F.col("rows") >= F.lit(2))
 
 
-def skill_alias_coverage(raw: DataFrame, skill_rules: skill_fns.SkillRules) -> DataFrame:
+def skill_alias_coverage(raw: DataFrame, aliases: DataFrame, blocked: DataFrame) -> DataFrame:
     """Each distinct raw skill piece: how many lines hold it, whether the
     alias table maps it, and the name normalisation gives it."""
-    pieces = skill_fns.drop_blocked(skill_fns.skill_pieces(F.col("skills")), skill_rules.blocked)
-    exploded = raw.select("line_no", F.explode(F.array_distinct(pieces)).alias("token"))
+    exploded = raw.select("line_no", F.explode(F.array_distinct(skill_fns.skill_pieces(F.col("skills")))).alias("token"))
     counts = exploded.groupBy("token").agg(F.count_distinct("line_no").alias("lines"))
-    name = skill_fns.canonical_name(F.col("token"), skill_rules.aliases)
-    alias_keys = F.array(*[F.lit(a) for a in sorted(skill_rules.aliases)]) if skill_rules.aliases else None
-    via = F.array_contains(alias_keys, F.col("token")) if alias_keys is not None else F.lit(False)
-    return counts.select(
-        "token",
-        F.when(F.length(name) >= F.lit(rules.MIN_SKILL_LENGTH), name).alias("canonical"),
-        via.alias("via_alias"),
-        "lines",
-    )
+    mapped = aliases.select(F.col("alias").alias("token"), F.col("canonical").alias("target"), F.lit(True).alias("mapped"))
+    name = F.coalesce("target", title_case(F.col("token")))
+    return (counts.join(blocked.select(F.col("term").alias("token")), "token", "left_anti").join(mapped, "token", "left")
+                  .select("token", F.when(F.length(name) >= F.lit(rules.MIN_SKILL_LENGTH), name).alias("canonical"),
+                          F.coalesce("mapped", F.lit(False)).alias("via_alias"), "lines"))
 
 
 __all__ = [

@@ -67,11 +67,13 @@ def skill_columns(list_col):
     ]
 
 
-def normalize_skills(df: DataFrame, skill_rules: skills.SkillRules) -> DataFrame:
+def normalize_skills(df: DataFrame, skill_rules: skills.SkillRules | skills.RuleTables) -> DataFrame:
     """Raw skill text to ``skills_list`` (sorted, distinct canonical names),
     ``num_skills``, ``skills_clean`` and the four requirement flags."""
     if "skills" not in df.columns:
         return df
+    if isinstance(skill_rules, skills.RuleTables):
+        return normalize_skills_by_join(df, skill_rules.aliases, skill_rules.blocked)
     with_list = df.withColumn("skills_list", skills.skill_list(F.col("skills"), skill_rules))
     return with_list.select("*", *skill_columns(F.col("skills_list")))
 
@@ -91,22 +93,3 @@ def normalize_skills_by_join(df: DataFrame, aliases: DataFrame, blocked: DataFra
     joined = df.join(names, key, "left").withColumn(
         "skills_list", F.coalesce(F.col("skills_list"), F.array().cast("array<string>")))
     return joined.select("*", *skill_columns(F.col("skills_list")))
-
-
-def apply_skill_rules(df: DataFrame, aliases: DataFrame, blocked: DataFrame) -> DataFrame:
-    """Normalise skills with literal rules when the rule tables are small
-    enough, else with the join plan."""
-    try:
-        skill_rules = skills.load_skill_rules(aliases, blocked)
-    except skills.RulesTooLarge:
-        return normalize_skills_by_join(df, aliases, blocked)
-    return normalize_skills(df, skill_rules)
-
-
-def standardize(df: DataFrame, skill_rules: skills.SkillRules) -> DataFrame:
-    """Trimming, work modes, dates, salaries and skills, in that order."""
-    out = normalize_strings(df)
-    out = normalize_remote_type(out)
-    out = parse_posting_dates(out)
-    out = clean_salary(out)
-    return normalize_skills(out, skill_rules)

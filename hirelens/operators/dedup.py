@@ -1,54 +1,29 @@
 """Keep-first deduplication of raw posting lines.
 
-"First" is the smallest ``line_no`` (feed order). Each scanned row gets a
-row id (``monotonically_increasing_id`` over the file scan, stable for the
-same input files), so that two copies of one delivered line can be told
-apart. The passes run on a narrow projection of key columns with
-``min_by(row_id, line_no)`` aggregates, which Spark pre-aggregates on the
-map side: a hot key (one employer, or the group of null ids) collapses to
-one row per task before any shuffle. Only the final semi join on the row id
-touches whole rows; it is a broadcast join while the kept-id set is small and
-a shuffle join on an evenly spread key otherwise. No window or sort over
-whole rows is needed.
+"First" is the smallest ``line_no`` (feed order). Both passes run on a narrow
+projection of key columns as ``min(line_no)``, which Spark aggregates before
+the shuffle, so a hot key (one employer, or the group of null ids) costs one
+row per task. Whole rows meet the kept line numbers once; rows of one line
+number are copies of the same line, of which one stays. Nothing depends on how
+the input is stored or partitioned.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirelens.plans.parallelism import spread
-
 ORDER_COLUMN = "line_no"
-ROW_ID = "_row_id"
 ID_KEY = ("job_id",)
 CONTENT_KEY = ("title", "company", "location", "date_posted")
 
 
-def with_row_id(df: DataFrame) -> DataFrame:
-    """Tag every row with an id unique to this scan of the input."""
-    return df.withColumn(ROW_ID, F.monotonically_increasing_id())
-
-
-def first_rows(keys: DataFrame, key_cols, order_col: str = ORDER_COLUMN) -> DataFrame:
-    """One row id per key: a row of the key's smallest ``order_col`` (nulls
-    form one group; copies of that line are interchangeable)."""
-    return keys.groupBy(*key_cols).agg(F.min_by(ROW_ID, order_col).alias(ROW_ID))
-
-
 def first_lines(keys: DataFrame, key_cols, order_col: str = ORDER_COLUMN) -> DataFrame:
     """The smallest ``order_col`` for each key (nulls form one group)."""
     return keys.groupBy(*key_cols).agg(F.min(order_col).alias(order_col))
 
 
-def kept_row_ids(tagged: DataFrame, id_key=ID_KEY, content_key=CONTENT_KEY,
-                 order_col: str = ORDER_COLUMN) -> DataFrame:
-    """Row ids surviving both keep-first passes (one column)."""
-    content_key = [c for c in content_key if c in tagged.columns]
-    keys = tagged.select(ROW_ID, order_col, *id_key, *content_key)
-    by_id = first_rows(keys, id_key, order_col).select(ROW_ID)
-    if not content_key:
-        return by_id
-    survivors = keys.join(by_id, ROW_ID, "left_semi")
-    return first_rows(survivors, content_key, order_col).select(ROW_ID)
+def keep_lines(raw: DataFrame, kept: DataFrame, order_col: str = ORDER_COLUMN) -> DataFrame:
+    """Rows of the kept line numbers, each line once."""
+    return raw.join(kept.select(order_col), order_col, "left_semi").dropDuplicates([order_col]).select(*raw.columns)
 
 
 def dedup_postings(raw: DataFrame, id_key=ID_KEY, content_key=CONTENT_KEY,
@@ -56,15 +31,14 @@ def dedup_postings(raw: DataFrame, id_key=ID_KEY, content_key=CONTENT_KEY,
     """Keep the first line per ``job_id``, then the first surviving line per
     (title, company, location, date_posted). Raw text is compared exactly,
     nulls equal nulls. A line delivered twice comes out once."""
-    # Ids are assigned on the scan's own partitions, before any shuffle, so
-    # every branch of the plan sees the same id for the same row.
-    tagged = spread(with_row_id(raw), ROW_ID)
-    kept = kept_row_ids(tagged, id_key, content_key, order_col)
-    return tagged.join(kept, ROW_ID, "left_semi").select(*raw.columns)
+    content_key = [c for c in content_key if c in raw.columns]
+    if not content_key:
+        return first_per_id(raw, id_key, order_col)
+    content = F.struct(order_col, *content_key)
+    survivors = raw.groupBy(*id_key).agg(F.min_by(content, order_col).alias("line")).select("line.*")
+    return keep_lines(raw, first_lines(survivors, content_key, order_col), order_col)
 
 
 def first_per_id(raw: DataFrame, id_key=ID_KEY, order_col: str = ORDER_COLUMN) -> DataFrame:
     """Rows of the first pass only: first line per ``job_id``, copies once."""
-    tagged = spread(with_row_id(raw), ROW_ID)
-    kept = first_rows(tagged.select(ROW_ID, order_col, *id_key), id_key, order_col).select(ROW_ID)
-    return tagged.join(kept, ROW_ID, "left_semi").select(*raw.columns)
+    return keep_lines(raw, first_lines(raw, id_key, order_col), order_col)

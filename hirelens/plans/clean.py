@@ -37,20 +37,17 @@ class CleanResult:
         return cleaning_rule_counts(self.checked)
 
 
-def standardized_lines(raw: DataFrame, skill_rules=None, aliases=None, blocked=None) -> DataFrame:
+def standardized_lines(lines: DataFrame, skill_rules) -> DataFrame:
     """Deduplicated lines after trimming, work modes, dates, salaries and skills.
 
     Keeps ``salary_parsed``, the salary number before annualising, for the
     rule audit."""
-    lines = dedup.dedup_postings(raw)
     out = cleaning.normalize_strings(lines)
     out = out.withColumn("salary_parsed", parse_plain_number(F.col("salary_midpoint")))
     out = cleaning.normalize_remote_type(out)
     out = cleaning.parse_posting_dates(out)
     out = cleaning.clean_salary(out)
-    if skill_rules is not None:
-        return cleaning.normalize_skills(out, skill_rules)
-    return cleaning.apply_skill_rules(out, aliases, blocked)
+    return cleaning.normalize_skills(out, skill_rules)
 
 
 def finish_jobs(passing: DataFrame) -> DataFrame:
@@ -67,11 +64,7 @@ def clean_postings(raw: DataFrame, aliases: DataFrame, blocked: DataFrame,
 
     The validated lines are materialised once (``checkpoint``), so the
     cleaned table, the pairs, the quarantine and every audit reuse them."""
-    try:
-        skill_rules = skill_fns.load_skill_rules(aliases, blocked)
-        std = standardized_lines(raw, skill_rules=skill_rules)
-    except skill_fns.RulesTooLarge:
-        std = standardized_lines(raw, aliases=aliases, blocked=blocked)
+    std = standardized_lines(dedup.dedup_postings(raw), skill_fns.load_skill_rules(aliases, blocked))
     keep = [c for c in JOBS_NAMES if c in std.columns and c not in ("seniority_rank", "salary_vs_median_pct",
                                                                     "is_high_growth_role", "is_fresh_posting",
                                                                     "hiring_tier")]

@@ -45,4 +45,4 @@ def incremental_clean(spark: SparkSession, raw: DataFrame, aliases: DataFrame, b
     runs = delivered_runs(raw)
     for i in range(0, len(runs), runs_per_delivery):
         merge_runs(store, raw, runs[i:i + runs_per_delivery], rule_set, as_of)
-    return store.jobs()
+    return store.jobs(as_of)

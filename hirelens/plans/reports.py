@@ -50,7 +50,7 @@ def cleaning_report(raw: DataFrame, checked: DataFrame, jobs: DataFrame, input_f
 
 def write_json_report(report: DataFrame, path: str) -> None:
     """Write a one-row report as one JSON document (a single part file)."""
-    report.coalesce(1).write.mode("overwrite").json(path)
+    report.coalesce(1).write.mode("overwrite").option("ignoreNullFields", False).json(path)
 
 
 # Insight report -------------------------------------------------------------
@@ -220,7 +220,7 @@ def _analyses(jobs: DataFrame, pairs: DataFrame):
 
 def _json_rows(df: DataFrame, key: str, part: str) -> DataFrame:
     """One row (key, part, JSON array of the small table's rows)."""
-    return _finite(df).agg(F.to_json(F.collect_list(F.struct(*df.columns))).alias("j")).select(
+    return _finite(df).agg(F.to_json(F.collect_list(F.struct(*df.columns)), {"ignoreNullFields": "false"}).alias("j")).select(
         F.lit(key).alias("key"), F.lit(part).alias("part"), F.coalesce("j", F.lit("[]")).alias("j"))
 
 

@@ -5,8 +5,7 @@ Layout under ``root`` (every table partitioned by ``batch``):
 * ``seen_ids``       – job ids of all merged lines (keep-first state, pass 1)
 * ``seen_content``   – content keys of lines that passed pass 1 (pass 2 state)
 * ``dedup``          – deduplicated raw lines
-* ``lines``          – deduplicated, standardised lines with their failed rule
-* ``role_salaries``  – salary value counts per role of valid lines
+* ``lines``          – deduplicated, standardised lines
 * ``commits``        – one record per merged batch, written last
 
 A batch is merged at most once: its outputs are written to its own
@@ -15,24 +14,23 @@ record is written last; readers see committed batches only. Lines are
 expected in feed order across batches (a later batch never holds an earlier
 line), which makes keep-first a pair of anti joins against the state.
 
-The cleaned postings are read from the store as a view: valid lines joined
-with per-role medians computed exactly from the salary value counts, so
-``salary_vs_median_pct`` always reflects every stored row of the role
-without rewriting stored rows.
+The cleaned postings are a view over the stored lines: validation, with the
+reader's ``as_of``, and the role medians are computed on read, so the view
+always equals a full rebuild for that date.
 """
 
 import json
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hirelens import rules
-from hirelens.functions.numeric import round_half_even
 from hirelens.operators import dedup as dd
-from hirelens.operators import features, validation
+from hirelens.operators import validation
 from hirelens.operators.skills_table import explode_skills
-from hirelens.plans.clean import standardized_lines
+from hirelens.plans.clean import finish_jobs, standardized_lines
 from hirelens.plans.storage import empty_frame, small_frame
 from hirelens.schemas import JOBS_NAMES, RAW_SCHEMA
 
@@ -57,19 +55,19 @@ class PostingStore:
 
     # Reading ---------------------------------------------------------------
 
-    def committed(self) -> list:
+    def _commits(self) -> list:
         try:
-            rows = self.spark.read.schema("batch long, runs array<string>").json(self.path("commits")).collect()
-        except Exception:
-            return []
-        return sorted({r[BATCH] for r in rows if r[BATCH] is not None})
+            return self.spark.read.schema("batch long, runs array<string>").json(self.path("commits")).collect()
+        except AnalysisException as problem:
+            if problem.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return []  # nothing merged yet
+
+    def committed(self) -> list:
+        return sorted({r[BATCH] for r in self._commits() if r[BATCH] is not None})
 
     def committed_runs(self) -> set:
-        try:
-            rows = self.spark.read.schema("batch long, runs array<string>").json(self.path("commits")).collect()
-        except Exception:
-            return set()
-        return {run for r in rows for run in (r["runs"] or [])}
+        return {run for r in self._commits() for run in (r["runs"] or [])}
 
     def read(self, table: str, schema: T.StructType, batches=None) -> DataFrame:
         batches = self.committed() if batches is None else batches
@@ -96,27 +94,21 @@ class PostingStore:
         seen_ids = self.read("seen_ids", T.StructType([T.StructField("job_id", T.StringType())]), done)
         seen_content = self.read("seen_content", T.StructType([f for f in RAW_SCHEMA.fields if f.name in content]),
                                  done)
-        tagged = dd.with_row_id(batch_raw)
-        keys = tagged.select(dd.ROW_ID, "line_no", "job_id", *content)
+        keys = batch_raw.select("line_no", "job_id", *content)
         fresh = keys.join(seen_ids, _null_safe(keys, seen_ids, ["job_id"]), "left_anti")
-        first_ids = dd.first_rows(fresh, ["job_id"]).select(dd.ROW_ID)
-        pass1 = keys.join(first_ids, dd.ROW_ID, "left_semi")
+        pass1 = keys.join(dd.first_lines(fresh, ["job_id"]).select("line_no"), "line_no", "left_semi")
         fresh_content = pass1.join(seen_content, _null_safe(pass1, seen_content, content), "left_anti")
-        kept = dd.first_rows(fresh_content, content).select(dd.ROW_ID)
-        lines = tagged.join(kept, dd.ROW_ID, "left_semi").select(*RAW_SCHEMA.names)
+        lines = dd.keep_lines(batch_raw, dd.first_lines(fresh_content, content)).select(*RAW_SCHEMA.names)
         self._write(pass1.select("job_id").distinct(), "seen_ids", batch_id)
         self._write(pass1.select(*content).distinct(), "seen_content", batch_id)
         self._write(lines, "dedup", batch_id)
         if clean:
             stored = self.read_batch("dedup", batch_id)
-            checked = validation.with_reason(standardized_lines_from(stored, skill_rules), as_of)
-            self._write(checked, "lines", batch_id)
-            valid = self.read_batch_table("lines", batch_id).where(F.col("reason").isNull())
-            self._write(valid.where(F.col("salary_midpoint").isNotNull())
-                        .groupBy("role_category", "salary_midpoint").agg(F.count(F.lit(1)).alias("n")),
-                        "role_salaries", batch_id)
+            lines = standardized_lines(stored, skill_rules)
+            self._write(lines.select(*[c for c in JOBS_NAMES if c in lines.columns], "line_no", "salary_parsed"), "lines", batch_id)
             if emit:
-                self._emit(valid.drop("reason", "salary_parsed"), batch_id)
+                checked = validation.with_reason(self.read_batch_table("lines", batch_id), as_of)
+                self._emit(checked.where(F.col("reason").isNull()).drop("reason", "salary_parsed"), batch_id)
         record = json.dumps({BATCH: batch_id, "runs": sorted(runs)})
         small_frame(self.spark, [(record,)], T.StructType([T.StructField("value", T.StringType())])).write.mode(
             "overwrite").text(
@@ -133,8 +125,9 @@ class PostingStore:
         try:
             if self.spark.read.format("binaryFile").load(target).select("path").limit(1).count() > 0:
                 return
-        except Exception:
-            pass  # nothing written yet
+        except AnalysisException as problem:
+            if problem.getCondition() != "PATH_NOT_FOUND":
+                raise
         valid.write.mode("overwrite").parquet(target)
 
     def read_batch(self, table: str, batch_id: int) -> DataFrame:
@@ -148,48 +141,17 @@ class PostingStore:
     def dedup_lines(self) -> DataFrame:
         return self.read("dedup", RAW_SCHEMA)
 
-    def checked_lines(self) -> DataFrame:
-        batches = self.committed()
-        if not batches:
-            return None
-        df = self.spark.read.parquet(self.path("lines"))
-        return df.where(F.col(BATCH).isin(batches)).drop(BATCH)
-
-    def role_medians(self) -> DataFrame:
-        batches = self.committed()
-        hist = self.spark.read.parquet(self.path("role_salaries")).where(F.col(BATCH).isin(batches))
-        return (hist.where(F.col("role_category").isNotNull())
-                    .groupBy("role_category")
-                    .agg(F.percentile("salary_midpoint", 0.5, F.col("n")).alias("role_median")))
-
-    def jobs(self) -> DataFrame:
-        checked = self.checked_lines()
-        valid = checked.where(F.col("reason").isNull()).drop("reason", "line_no", "salary_parsed")
-        featured = features.posting_features(valid)
-        out = features.attach_small(featured, self.role_medians(), "role_category")
-        pct = (F.col("salary_midpoint") - F.col("role_median")) / F.col("role_median") * F.lit(100.0)
-        return out.withColumn("salary_vs_median_pct", round_half_even(pct, 1)).select(*JOBS_NAMES)
-
-    def pairs(self) -> DataFrame:
-        return explode_skills(self.jobs())
-
-    def quarantine(self) -> DataFrame:
-        return validation.quarantined(self.checked_lines())
-
-
-def standardized_lines_from(lines: DataFrame, skill_rules) -> DataFrame:
-    """Standardise already deduplicated lines (no second deduplication)."""
-    from hirelens.operators import cleaning
-    from hirelens.functions.numeric import parse_plain_number
+    def checked_lines(self, as_of=rules.DEFAULT_AS_OF) -> DataFrame:
+        """Every stored line with the validation rule it fails on ``as_of``, or null."""
+        lines = self.spark.read.parquet(self.path("lines"))
+        return validation.with_reason(lines.where(F.col(BATCH).isin(self.committed())).drop(BATCH), as_of)
 
-    out = cleaning.normalize_strings(lines)
-    out = out.withColumn("salary_parsed", parse_plain_number(F.col("salary_midpoint")))
-    out = cleaning.normalize_remote_type(out)
-    out = cleaning.parse_posting_dates(out)
-    out = cleaning.clean_salary(out)
-    out = cleaning.normalize_skills(out, skill_rules)
-    keep = [c for c in JOBS_NAMES if c in out.columns]
-    return out.select(*keep, "line_no", "salary_parsed")
+    def jobs(self, as_of=rules.DEFAULT_AS_OF) -> DataFrame:
+        valid = self.checked_lines(as_of).where(F.col("reason").isNull())
+        return finish_jobs(valid.drop("reason", "line_no", "salary_parsed"))
 
+    def pairs(self, as_of=rules.DEFAULT_AS_OF) -> DataFrame:
+        return explode_skills(self.jobs(as_of))
 
-__all__ = ["PostingStore", "standardized_lines", "standardized_lines_from"]
+    def quarantine(self, as_of=rules.DEFAULT_AS_OF) -> DataFrame:
+        return validation.quarantined(self.checked_lines(as_of))

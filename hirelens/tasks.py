@@ -16,50 +16,18 @@ from hirelens.operators import (approx, audit, cards, cleaning, dedup, features,
 from hirelens.operators.skills_table import explode_skills
 from hirelens.plans import incremental, reports, run
 from hirelens.plans.clean import CleanResult, clean_postings
-from hirelens.plans.storage import CheckpointDirUnset, new_table_path
-from hirelens.schemas import RAW_SCHEMA
+from hirelens.plans.storage import CheckpointDirUnset, materialize, new_table_path
+from hirelens.schemas import PAIRS_SCHEMA, RAW_SCHEMA
 from hirelens.sources import export, pages, tables
 from hirelens.streaming import aggregates as streaming_aggregates
 from hirelens.streaming import cards as streaming_cards
 from hirelens.streaming import postings as streaming_postings
 
 
-# Cleaning results of this process, reused while their input files are unchanged.
-_CLEANED = {}
-_INPUTS = ("raw_postings", "skill_aliases", "blocked_skills")
-
-
-def input_version(spark: SparkSession, paths) -> tuple:
-    """File count, total size and latest modification time of each input
-    (file metadata only; no data is read)."""
-    out = []
-    for p in paths:
-        row = (spark.read.format("binaryFile").load(p)
-               .agg(F.count(F.lit(1)).alias("n"), F.sum("length").alias("size"),
-                    F.max("modificationTime").alias("mtime")).first())
-        out.append((p, row["n"], row["size"], str(row["mtime"])))
-    return tuple(out)
-
-
 def cleaned(spark: SparkSession, base_dir: str, as_of=rules.DEFAULT_AS_OF) -> CleanResult:
-    """Run the cleaning job over the folder's raw postings.
-
-    The validated lines are materialised once; later jobs of the same
-    session over the same, unchanged input files reuse that result instead
-    of cleaning again."""
-    paths = [tables.table_path(base_dir, t) for t in _INPUTS]
-    key = (spark.sparkContext.applicationId, base_dir, str(as_of), input_version(spark, paths))
-    hit = _CLEANED.get(key)
-    if hit is not None:
-        return hit
-    res = clean_postings(tables.raw_postings(spark, base_dir), tables.skill_aliases(spark, base_dir),
-                         tables.blocked_skills(spark, base_dir), as_of=as_of)
-    _CLEANED[key] = res
-    return res
-
-
-def _rules(spark: SparkSession, base_dir: str) -> skill_fns.SkillRules:
-    return skill_fns.load_skill_rules(tables.skill_aliases(spark, base_dir), tables.blocked_skills(spark, base_dir))
+    """Run the cleaning job over the folder's raw postings."""
+    return clean_postings(tables.raw_postings(spark, base_dir), tables.skill_aliases(spark, base_dir),
+                          tables.blocked_skills(spark, base_dir), as_of=as_of)
 
 
 def _normalized(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -94,14 +62,17 @@ def clean_salary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def normalize_skills(spark: SparkSession, base_dir: str) -> DataFrame:
-    out = cleaning.apply_skill_rules(_normalized(spark, base_dir), tables.skill_aliases(spark, base_dir),
-                                     tables.blocked_skills(spark, base_dir))
+    skill_rules = skill_fns.load_skill_rules(tables.skill_aliases(spark, base_dir), tables.blocked_skills(spark, base_dir))
+    out = cleaning.normalize_skills(_normalized(spark, base_dir), skill_rules)
     return out.select("line_no", "skills_list", "num_skills", "skills_clean", "requires_python",
                       "requires_sql", "requires_cloud", "requires_llm")
 
 
 def quarantine_invalid(spark: SparkSession, base_dir: str) -> DataFrame:
-    return cleaned(spark, base_dir).quarantine
+    """Set-aside lines, written to a new folder and read back."""
+    out = _scratch(spark, "quarantine")
+    cleaned(spark, base_dir).quarantine.write.parquet(out)
+    return spark.read.parquet(out)
 
 
 def _passing_lines(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -122,11 +93,22 @@ def salary_vs_role_median(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def clean_postings_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    return cleaned(spark, base_dir).jobs
+    """The cleaned table; the pairs, the set-aside lines and the cleaning report are written beside it."""
+    res, out = cleaned(spark, base_dir), _scratch(spark, "clean-postings")
+    export.write_clean_postings(res.jobs, f"{out}/jobs")
+    export.write_skill_pairs(res.pairs, f"{out}/pairs")
+    res.quarantine.write.parquet(f"{out}/quarantine")
+    jobs, _ = run.read_clean_tables(spark, f"{out}/jobs", f"{out}/pairs")
+    reports.write_json_report(reports.cleaning_report(res.raw, res.checked, jobs, tables.table_path(base_dir, "raw_postings")),
+                              f"{out}/cleaning_report")
+    return jobs
 
 
 def explode_skills_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    return explode_skills(cleaned(spark, base_dir).jobs)
+    """The posting-skill pairs, written to a new folder and read back."""
+    out = _scratch(spark, "skill-pairs")
+    export.write_skill_pairs(explode_skills(cleaned(spark, base_dir).jobs), out)
+    return export.read_clean_table(spark, out, PAIRS_SCHEMA)
 
 
 # Audits ----------------------------------------------------------------------
@@ -157,7 +139,8 @@ def duplicate_content_groups(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def skill_alias_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
-    return audit.skill_alias_coverage(tables.raw_postings(spark, base_dir), _rules(spark, base_dir))
+    return audit.skill_alias_coverage(tables.raw_postings(spark, base_dir), tables.skill_aliases(spark, base_dir),
+                                      tables.blocked_skills(spark, base_dir))
 
 
 # Analyses --------------------------------------------------------------------
@@ -288,12 +271,19 @@ def dedup_job_cards(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def cleaning_report(spark: SparkSession, base_dir: str) -> DataFrame:
     res = cleaned(spark, base_dir)
-    return reports.cleaning_report(res.raw, res.checked, res.jobs, tables.table_path(base_dir, "raw_postings"))
+    report = reports.cleaning_report(res.raw, res.checked, res.jobs, tables.table_path(base_dir, "raw_postings"))
+    report = materialize(report, "cleaning-audit")
+    reports.write_json_report(report, _scratch(spark, "cleaning-report"))
+    return report
 
 
 def insight_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    res = cleaned(spark, base_dir)
-    summary, _ = reports.insight_report(spark, res.jobs, res.pairs)
+    """Summary of the twelve analyses over the written tables; the JSON document is written to a new folder."""
+    res, out = cleaned(spark, base_dir), _scratch(spark, "insight-report")
+    export.write_clean_postings(res.jobs, f"{out}/jobs")
+    export.write_skill_pairs(res.pairs, f"{out}/pairs")
+    summary, document = reports.insight_report(spark, *run.read_clean_tables(spark, f"{out}/jobs", f"{out}/pairs"))
+    reports.write_text(spark, document, f"{out}/insight_report")
     return summary
 
 
@@ -332,27 +322,16 @@ def incremental_clean(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # Streaming -------------------------------------------------------------------
 
-_STREAM_STORES = {}
-
-
 def _stream_store(spark: SparkSession, base_dir: str):
-    """The store of the cleaning stream over the folder's raw lines; reused
-    by later jobs of the session while the input files are unchanged (the
-    downstream streams read what it emitted)."""
-    paths = [tables.table_path(base_dir, t) for t in _INPUTS]
-    key = (spark.sparkContext.applicationId, base_dir, input_version(spark, paths))
-    store = _STREAM_STORES.get(key)
-    if store is None:
-        store = streaming_postings.stream_clean_postings(
-            spark, base_dir, tables.skill_aliases(spark, base_dir), tables.blocked_skills(spark, base_dir),
-            _scratch(spark, "posting-stream"), pattern="raw_postings.parquet")
-        _STREAM_STORES[key] = store
-    return store
+    """The store of the cleaning stream over the folder's raw lines."""
+    return streaming_postings.stream_clean_postings(
+        spark, tables.table_path(base_dir, "raw_postings"), tables.skill_aliases(spark, base_dir),
+        tables.blocked_skills(spark, base_dir), _scratch(spark, "posting-stream"))
 
 
 def stream_dedup_postings(spark: SparkSession, base_dir: str) -> DataFrame:
-    return streaming_postings.stream_dedup_postings(spark, base_dir, _scratch(spark, "dedup-stream"),
-                                                    pattern="raw_postings.parquet")
+    return streaming_postings.stream_dedup_postings(spark, tables.table_path(base_dir, "raw_postings"),
+                                                    _scratch(spark, "dedup-stream"))
 
 
 def stream_clean_postings(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -368,8 +347,7 @@ def stream_skill_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stream_job_cards(spark: SparkSession, base_dir: str) -> DataFrame:
-    return streaming_cards.stream_job_cards(spark, base_dir, _scratch(spark, "card-stream"),
-                                            pattern="board_pages.parquet")
+    return streaming_cards.stream_job_cards(spark, tables.table_path(base_dir, "board_pages"), _scratch(spark, "card-stream"))
 
 
 # Approximate summaries, grouping, similarity and learned jobs ------------------
