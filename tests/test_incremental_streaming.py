@@ -55,10 +55,10 @@ def test_streams_resume_and_match_batch(spark, small_dir, scratch):
     root = os.path.join(scratch, "store-stream")
     aliases, blocked = tables.skill_aliases(spark, small_dir), tables.blocked_skills(spark, small_dir)
     _deliver(spark, stored, src, cuts[0], cuts[1])
-    postings.stream_clean_postings(spark, src, aliases, blocked, root)
+    postings.stream_clean_postings(spark, src, aliases, blocked, root, files_per_batch=1)
     _deliver(spark, stored, src, cuts[1], cuts[2])
     _deliver(spark, stored, src, cuts[2], cuts[3])
-    store = postings.stream_clean_postings(spark, src, aliases, blocked, root)  # restart from the checkpoint
+    store = postings.stream_clean_postings(spark, src, aliases, blocked, root, files_per_batch=1)  # restart from the checkpoint
     assert len(store.committed()) == 3
     _same(store.jobs(), tasks.clean_postings_table(spark, small_dir))
     _same(store.quarantine(), tasks.quarantine_invalid(spark, small_dir))
