@@ -69,7 +69,7 @@ def test_streams_resume_and_match_batch(spark, small_dir, scratch):
 
 
 def test_card_stream_matches_batch(spark, small_dir, scratch):
-    out = card_stream.stream_job_cards(spark, small_dir, os.path.join(scratch, "cards"), pattern="board_pages.parquet")
+    out = card_stream.stream_job_cards(spark, tables.table_path(small_dir, "board_pages"), os.path.join(scratch, "cards"))
     _same(out, tasks.extract_job_cards(spark, small_dir))
 
 
