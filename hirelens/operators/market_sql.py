@@ -48,3 +48,33 @@ SELECT location, count(*) AS postings, """ + ", ".join(
     f"{_r1(f'count(*) FILTER (WHERE remote_type = {chr(39) + m + chr(39)}) / count(*) * 100')} AS {n}"
     for m, n in zip(rules.WORK_MODES, ("remote_pct", "hybrid_pct", "onsite_pct"))) + """
 FROM jobs WHERE location IS NOT NULL AND remote_type IS NOT NULL GROUP BY 1""")
+
+SKILL_SALARY_TREND_SQL = with_cleaned(f"""
+, m AS (SELECT strftime(date_posted, '%Y-%m') AS year_month, median(salary_midpoint) AS m FROM jobs GROUP BY 1),
+st AS (SELECT strftime(date_posted, '%Y-%m') AS year_month, skill, median(salary_midpoint) AS median_salary, count(*) AS job_count
+       FROM pairs WHERE salary_midpoint IS NOT NULL GROUP BY 1, 2 HAVING count(*) >= {rules.MIN_SKILL_SALARIES}),
+pr AS (SELECT st.*, {_r1('(median_salary - m) / m * 100')} AS premium_pct FROM st JOIN m USING (year_month))
+SELECT *, premium_pct - lag(premium_pct) OVER (PARTITION BY skill ORDER BY year_month) AS premium_change FROM pr""")
+
+DASHBOARD_KPIS_SQL = with_cleaned(f"""
+, settings AS (
+  SELECT role_category, seniority, remote_type, company_tier, count(*) AS postings, count(DISTINCT company) AS companies,
+    median(salary_midpoint) AS median_salary,
+    {_r1("sum(CASE WHEN mode = 'Remote' THEN 1 ELSE 0 END) / count(*) * 100")} AS remote_pct
+  FROM (SELECT *, remote_type AS mode FROM jobs)
+  GROUP BY CUBE (role_category, seniority, remote_type, company_tier)
+  HAVING (grouping(role_category) = 1 OR role_category IS NOT NULL) AND (grouping(seniority) = 1 OR seniority IS NOT NULL)
+     AND (grouping(remote_type) = 1 OR remote_type IS NOT NULL) AND (grouping(company_tier) = 1 OR company_tier IS NOT NULL)
+),
+listed AS (SELECT role_category, seniority, remote_type, company_tier, unnest(skills_list) AS skill FROM jobs),
+ranked AS (
+  SELECT s.role_category, s.seniority, s.remote_type, s.company_tier, l.skill,
+    row_number() OVER (PARTITION BY s.role_category, s.seniority, s.remote_type, s.company_tier ORDER BY count(*) DESC, l.skill) AS place
+  FROM settings s JOIN listed l ON coalesce(s.role_category = l.role_category, s.role_category IS NULL)
+    AND coalesce(s.seniority = l.seniority, s.seniority IS NULL) AND coalesce(s.remote_type = l.remote_type, s.remote_type IS NULL)
+    AND coalesce(s.company_tier = l.company_tier, s.company_tier IS NULL)
+  GROUP BY 1, 2, 3, 4, 5
+)
+SELECT s.*, r.skill AS top_skill FROM settings s LEFT JOIN ranked r
+  ON r.place = 1 AND s.role_category IS NOT DISTINCT FROM r.role_category AND s.seniority IS NOT DISTINCT FROM r.seniority
+ AND s.remote_type IS NOT DISTINCT FROM r.remote_type AND s.company_tier IS NOT DISTINCT FROM r.company_tier""")

@@ -93,23 +93,37 @@ def shingles_and_buckets(text_col, bands: int = BANDS, rows: int = ROWS):
 def near_duplicate_postings(lines: DataFrame, threshold: float = 0.9, bands: int = BANDS,
                             rows: int = ROWS) -> DataFrame:
     """Pairs of postings (``job_id_a < job_id_b``) whose description shingle
-    sets have Jaccard index >= ``threshold``, with that exact index."""
-    # Spread the descriptions evenly by posting id before the Python work
-    # (the candidate pairs are joined back on the same key).
+    sets have Jaccard index >= ``threshold``, with that exact index.
+
+    Postings with the same set form one class. Only classes are indexed and
+    compared, so boilerplate repeated on thousands of postings is one entry;
+    the pairs of postings are written out at the end."""
+    # Spread the descriptions evenly by posting id before the Python work.
     docs = (lines.where(F.col("job_id").isNotNull() & F.col("description_snippet").isNotNull())
                  .select("job_id", "description_snippet").repartition("job_id")
                  .select("job_id", shingles_and_buckets(F.col("description_snippet"), bands, rows).alias("s"))
                  .select("job_id", "s.sh", "s.buckets")
                  .where(F.size("sh") > 0))
+    # Two independent 64-bit hashes of the set.
+    docs = docs.withColumn("set_id", F.struct(F.xxhash64("sh").alias("a"), F.xxhash64(F.lit(1), "sh").alias("b")))
     docs = materialize(docs, "shingles")
-    buckets = docs.select("job_id", F.posexplode("buckets").alias("band", "bucket"))
-    a = buckets.select(F.col("job_id").alias("job_id_a"), "band", "bucket")
-    b = buckets.select(F.col("job_id").alias("job_id_b"), "band", "bucket")
-    cand = (a.join(b, ["band", "bucket"]).where(F.col("job_id_a") < F.col("job_id_b"))
-             .select("job_id_a", "job_id_b").distinct())
-    da = docs.select(F.col("job_id").alias("job_id_a"), F.col("sh").alias("sa"))
-    db = docs.select(F.col("job_id").alias("job_id_b"), F.col("sh").alias("sb"))
-    scored = cand.join(da, "job_id_a").join(db, "job_id_b").select(
-        "job_id_a", "job_id_b",
-        (F.size(F.array_intersect("sa", "sb")) / F.size(F.array_union("sa", "sb"))).alias("similarity"))
-    return scored.where(F.col("similarity") >= F.lit(threshold))
+    sets = materialize(docs.select("set_id", "sh", "buckets").dropDuplicates(["set_id"]), "shingle-sets")
+
+    def side(df: DataFrame, name: str, **columns) -> DataFrame:
+        return df.select(F.col("set_id").alias(f"set_{name}"), *[F.col(old).alias(new) for new, old in columns.items()])
+
+    buckets = sets.select("set_id", F.posexplode("buckets").alias("band", "bucket"))
+    same_bucket = side(buckets, "a", band="band", bucket="bucket").join(side(buckets, "b", band="band", bucket="bucket"), ["band", "bucket"])
+    candidates = same_bucket.where(F.col("set_a") < F.col("set_b")).select("set_a", "set_b").distinct()
+    scored = candidates.join(side(sets, "a", sh_a="sh"), "set_a").join(side(sets, "b", sh_b="sh"), "set_b").select(
+        "set_a", "set_b", F.size(F.array_intersect("sh_a", "sh_b")).alias("common"),
+        (F.size("sh_a") + F.size("sh_b")).alias("sizes"))
+    scored = scored.select("set_a", "set_b", (F.col("common") / (F.col("sizes") - F.col("common"))).alias("similarity"))
+    equal = docs.groupBy("set_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(
+        F.col("set_id").alias("set_a"), F.col("set_id").alias("set_b"), F.lit(1.0).alias("similarity"))
+    alike = scored.where(F.col("similarity") >= threshold).unionByName(equal)
+
+    pairs = alike.join(side(docs, "a", one="job_id"), "set_a").join(side(docs, "b", other="job_id"), "set_b")
+    pairs = pairs.where((F.col("set_a") != F.col("set_b")) & (F.col("one") != F.col("other")) | (F.col("one") < F.col("other")))
+    return pairs.groupBy(F.least("one", "other").alias("job_id_a"), F.greatest("one", "other").alias("job_id_b")).agg(
+        F.max("similarity").alias("similarity"))

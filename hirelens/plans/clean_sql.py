@@ -34,7 +34,8 @@ def _normalized_select():
     return ",\n    ".join(cols)
 
 
-def _remote_case():
+def remote_case() -> str:
+    """The work mode that a spelling in ``remote_type`` stands for."""
     whens = " ".join(f"WHEN {_quote(k)} THEN {_quote(v)}" for k, v in rules.REMOTE_TYPE_MAP.items())
     return f"coalesce(CASE lower(remote_type) {whens} END, remote_type)"
 
@@ -86,7 +87,7 @@ normalized AS (
 ),
 parsed AS (
   SELECT * REPLACE (
-      {_remote_case()} AS remote_type,
+      {remote_case()} AS remote_type,
       CASE WHEN regexp_full_match(date_posted, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
            THEN try_cast(date_posted AS DATE) END AS date_posted),
     CASE WHEN regexp_full_match(salary_midpoint, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?')

@@ -7,6 +7,7 @@ driver."""
 import datetime as _dt
 import json
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -96,14 +97,15 @@ def _finite(df: DataFrame) -> DataFrame:
     ])
 
 
-def _analyses(jobs: DataFrame, pairs: DataFrame):
+def _analyses(jobs: DataFrame, pairs: DataFrame, once):
     """For each report key, a builder returning (table, extras {name: DataFrame},
     headline DataFrame of one ``insight`` column). Builders are separate so that
-    one analysis that cannot be planned does not stop the others."""
+    one analysis that cannot be planned does not stop the others. ``once`` keeps
+    a small table, so that its headline and extras do not compute it again."""
     out = {}
 
     def build_role_growth():
-        t = insights.role_growth(jobs)
+        t = once(insights.role_growth(jobs))
         top = _top_row(t, [F.col("growth_index").desc(), F.col("role")])
         return (t.orderBy(F.col("growth_index").desc(), "role"), {}, top.select(F.format_string(
             "%s leads recent hiring: its share of postings from the last 30 days is %+.0f%% against the earlier period.",
@@ -111,7 +113,7 @@ def _analyses(jobs: DataFrame, pairs: DataFrame):
     out["role_growth"] = build_role_growth
 
     def build_skill_salary_premium():
-        t = insights.skill_salary_premium(jobs, pairs)
+        t = once(insights.skill_salary_premium(jobs, pairs))
         return (t.orderBy("rank"), {"market_median": insights.market_median(jobs)},
                                        t.where(F.col("rank") == 1).select(F.format_string(
                                            "%s postings pay the largest premium, with a median %.1f%% above the "
@@ -119,7 +121,7 @@ def _analyses(jobs: DataFrame, pairs: DataFrame):
     out["skill_salary_premium"] = build_skill_salary_premium
 
     def build_remote_trend():
-        trend = insights.remote_trend(jobs)
+        trend = once(insights.remote_trend(jobs))
         ch = insights.remote_share_change(trend)
         return (trend.orderBy("year_month"), {"change": ch}, ch.where(F.col("first_month").isNotNull())
                                .select(F.format_string(
@@ -130,7 +132,7 @@ def _analyses(jobs: DataFrame, pairs: DataFrame):
 
     def build_salary_by_tier():
         t = insights.salary_by_tier(jobs)
-        overall = insights.salary_by_tier_overall(jobs)
+        overall = once(insights.salary_by_tier_overall(jobs))
         hi = overall.agg(F.max_by("company_tier", "median_salary").alias("hi_t"), F.max("median_salary").alias("hi"),
                          F.min_by("company_tier", "median_salary").alias("lo_t"), F.min("median_salary").alias("lo"))
         return (t.orderBy("company_tier", "role_category"),
@@ -142,7 +144,7 @@ def _analyses(jobs: DataFrame, pairs: DataFrame):
     out["salary_by_tier"] = build_salary_by_tier
 
     def build_top_skills():
-        t = insights.top_skills(jobs, pairs)
+        t = once(insights.top_skills(jobs, pairs))
         h = t.agg(F.sort_array(F.collect_list(F.struct("rank", "skill"))).alias("l"))
         return (t.orderBy("rank"), {}, h.where(F.size("l") >= 3).select(F.format_string(
             "%s, %s and %s are listed on the most postings.",
@@ -150,7 +152,7 @@ def _analyses(jobs: DataFrame, pairs: DataFrame):
     out["top_skills"] = build_top_skills
 
     def build_skills_by_role():
-        t = insights.skills_by_role(pairs)
+        t = once(insights.skills_by_role(pairs))
         firsts = t.where(F.col("rank") == 1).groupBy("skill").agg(F.count(F.lit(1)).alias("roles"))
         roles = t.agg(F.count_distinct("role_category").alias("m"))
         h = _top_row(firsts, [F.col("roles").desc(), "skill"]).crossJoin(roles)
@@ -159,7 +161,7 @@ def _analyses(jobs: DataFrame, pairs: DataFrame):
     out["skills_by_role"] = build_skills_by_role
 
     def build_salary_seniority():
-        t = insights.salary_by_seniority(jobs)
+        t = once(insights.salary_by_seniority(jobs))
         ratio = insights.seniority_pay_ratio(t)
         return (t.orderBy("level_order"), {"pay_ratio": ratio},
                                    ratio.where(F.col("ratio").isNotNull()).select(F.concat(
@@ -171,7 +173,7 @@ def _analyses(jobs: DataFrame, pairs: DataFrame):
 
     def build_remote_salary_gap():
         t = insights.remote_salary_gap(jobs)
-        overall = insights.remote_salary_overall(jobs)
+        overall = once(insights.remote_salary_overall(jobs))
         gap = insights.remote_gap_pct(overall)
         return (t.orderBy("remote_type", "role_category"),
                                     {"overall": overall.orderBy("remote_type"), "gap": gap},
@@ -182,7 +184,7 @@ def _analyses(jobs: DataFrame, pairs: DataFrame):
     out["remote_salary_gap"] = build_remote_salary_gap
 
     def build_salary_range_width():
-        t = insights.salary_range_width(jobs)
+        t = once(insights.salary_range_width(jobs))
         top = _top_row(t, [F.col("range_width").desc(), "role_category"])
         return (t.orderBy(F.col("range_width").desc(), "role_category"), {}, top.select(F.concat(
             F.col("role_category"), F.lit(" has the widest spread between the 10th and 90th salary percentiles ("),
@@ -190,7 +192,7 @@ def _analyses(jobs: DataFrame, pairs: DataFrame):
     out["salary_range_width"] = build_salary_range_width
 
     def build_llm_cooccurrence():
-        t = insights.skill_cooccurrence(jobs)
+        t = once(insights.skill_cooccurrence(jobs))
         top = t.where(F.col("rank") == 1)
         return (t.orderBy("rank"), {}, top.select(F.format_string(
             "%s is listed on %.1f%% of postings that ask for an AI or LLM skill.", "skill", "pct_of_llm_jobs")
@@ -199,7 +201,7 @@ def _analyses(jobs: DataFrame, pairs: DataFrame):
 
     def build_hiring_velocity():
         t = insights.hiring_velocity(jobs)
-        weekly = insights.weekly_totals(jobs)
+        weekly = once(insights.weekly_totals(jobs))
         trend_w = insights.recent_velocity_trend(weekly)
         return (t.orderBy("week_start", "role_category"),
                                   {"weekly_total": weekly.orderBy("week_start"), "recent_trend": trend_w},
@@ -209,7 +211,7 @@ def _analyses(jobs: DataFrame, pairs: DataFrame):
     out["hiring_velocity"] = build_hiring_velocity
 
     def build_location_salary():
-        t = insights.location_salary(jobs)
+        t = once(insights.location_salary(jobs))
         top = _top_row(t, [F.col("median_salary").desc(), "location"])
         return (t.orderBy(F.col("median_salary").desc(), "location"), {}, top.select(F.concat(
             F.col("location"), F.lit(" has the highest median salary, "), _money(F.col("median_salary")),
@@ -249,9 +251,22 @@ def insight_report(spark: SparkSession, jobs: DataFrame, pairs: DataFrame):
     All parts are gathered in one Spark job; if that job fails, each
     analysis is run on its own so that one failure records its error and the
     others go on. Only the small analysis outputs reach the driver."""
+    kept = []
+
+    def once(table: DataFrame) -> DataFrame:
+        kept.append(table.persist(StorageLevel.MEMORY_AND_DISK))
+        return table
+
+    try:
+        return _insight_report(spark, jobs, _analyses(jobs, pairs, once))
+    finally:
+        for table in kept:
+            table.unpersist()
+
+
+def _insight_report(spark: SparkSession, jobs: DataFrame, builders: dict):
     total = jobs.count()
     errors = {}
-    builders = _analyses(jobs, pairs)
     frames = {}
     for key in REPORT_KEYS:
         try:

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from hirelens import rules
 from hirelens.functions import skills as skill_fns
-from hirelens.operators import (approx, audit, cards, cleaning, dedup, features, groups, insights, learn, market,
-                                similarity, validation)
+from hirelens.operators import (approx, audit, cards, cleaning, coverage, dedup, drivers, features, groups, history,
+                                insights, learn, market, similarity, validation)
 from hirelens.operators.skills_table import explode_skills
-from hirelens.plans import incremental, reports, run
+from hirelens.plans import editions, incremental, reports, run
 from hirelens.plans.clean import CleanResult, clean_postings
 from hirelens.plans.storage import CheckpointDirUnset, materialize, new_table_path
 from hirelens.schemas import PAIRS_SCHEMA, RAW_SCHEMA
@@ -253,6 +253,23 @@ def remote_share_by_location(spark: SparkSession, base_dir: str) -> DataFrame:
     return market.remote_share_by_location(cleaned(spark, base_dir).jobs)
 
 
+def skill_salary_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    res = cleaned(spark, base_dir)
+    return market.skill_salary_trend(res.jobs, res.pairs)
+
+
+def dashboard_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
+    return market.dashboard_kpis(cleaned(spark, base_dir).jobs)
+
+
+def salary_drivers(spark: SparkSession, base_dir: str) -> DataFrame:
+    return drivers.salary_drivers(cleaned(spark, base_dir).jobs)
+
+
+def posting_versions(spark: SparkSession, base_dir: str) -> DataFrame:
+    return history.posting_versions(tables.raw_postings(spark, base_dir))
+
+
 # Job cards from stored result pages --------------------------------------------
 
 def extract_job_cards(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -267,6 +284,19 @@ def dedup_job_cards(spark: SparkSession, base_dir: str) -> DataFrame:
     return cards.dedup_job_cards(pages.extract_cards_with_time(tables.board_pages(spark, base_dir)))
 
 
+def card_posting_match(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every card with the postings that say the same; the share with a ``job_id`` is the collection's coverage."""
+    found = coverage.match_cards(pages.extract_job_cards(tables.board_pages(spark, base_dir)), cleaned(spark, base_dir).jobs)
+    return found.select("page_id", "card_index", "postings", "job_id")
+
+
+def combined_postings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Postings and uncovered cards in one table, written to a new folder and read back."""
+    cards_seen, out = pages.extract_cards_with_time(tables.board_pages(spark, base_dir)), _scratch(spark, "combined-postings")
+    coverage.combined_postings(cleaned(spark, base_dir).jobs, cards_seen).write.parquet(out)
+    return spark.read.parquet(out)
+
+
 # Reports, export and the end-to-end run ---------------------------------------
 
 def cleaning_report(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -287,6 +317,11 @@ def insight_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return summary
 
 
+def monthly_report_editions(spark: SparkSession, base_dir: str) -> DataFrame:
+    return editions.monthly_editions(tables.raw_postings(spark, base_dir), tables.skill_aliases(spark, base_dir),
+                                     tables.blocked_skills(spark, base_dir), _scratch(spark, "report-editions"))
+
+
 def _scratch(spark: SparkSession, name: str) -> str:
     path = new_table_path(spark, name)
     if path is None:

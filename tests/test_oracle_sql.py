@@ -4,6 +4,7 @@ import pytest
 
 from hirelens import tasks
 from hirelens.operators import audit_sql as A
+from hirelens.operators import history_sql as H
 from hirelens.operators import insights_sql as I
 from hirelens.operators import market_sql as M
 from hirelens.plans import clean_sql as C
@@ -58,6 +59,9 @@ CASES = [
     ("remote_share_by_location", M.REMOTE_SHARE_BY_LOCATION_SQL),
     ("quarantine_reason_counts", A.QUARANTINE_REASON_COUNTS_SQL),
     ("approx_top_skills", I.FREQUENT_SKILLS_SQL),
+    ("skill_salary_trend", M.SKILL_SALARY_TREND_SQL),
+    ("dashboard_kpis", M.DASHBOARD_KPIS_SQL),
+    ("posting_versions", H.POSTING_VERSIONS_SQL),
     ("export_raw_csv", R.EXPORT_RAW_CSV_SQL),
 ]
 
