@@ -8,6 +8,7 @@ counts as written. The analyses read the tables this run wrote."""
 import datetime as _dt
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -60,7 +61,9 @@ def latest_run(spark: SparkSession, out_dir: str):
     marks = spark.read.format("binaryFile").option("recursiveFileLookup", "false")
     try:
         names = [r["path"] for r in marks.load(f"{out_dir.rstrip('/')}/published/*").select("path").collect()]
-    except Exception:
-        return None
+    except AnalysisException as problem:
+        if problem.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None  # nothing published yet
     runs = sorted({p.rstrip("/").split("/published/")[1].split("/")[0] for p in names})
     return f"{out_dir.rstrip('/')}/runs/{runs[-1]}" if runs else None

@@ -346,43 +346,50 @@ def end_to_end_run(spark: SparkSession, base_dir: str) -> DataFrame:
 INCREMENTAL_DELIVERIES = 4
 
 
-def incremental_clean(spark: SparkSession, base_dir: str) -> DataFrame:
+def incremental_clean(spark: SparkSession, base_dir: str, store: str = None) -> DataFrame:
+    """Cleaned postings after merging the collection runs that ``store`` does not hold yet.
+
+    Name the same ``store`` folder again to go on after the last merged run;
+    without one, a new store is built."""
     raw = tables.raw_postings(spark, base_dir)
     n_runs = raw.select("scraped_at").distinct().count()
     per = max(1, -(-n_runs // INCREMENTAL_DELIVERIES))
     return incremental.incremental_clean(spark, raw, tables.skill_aliases(spark, base_dir),
-                                         tables.blocked_skills(spark, base_dir), _scratch(spark, "posting-store"),
+                                         tables.blocked_skills(spark, base_dir), store or _scratch(spark, "posting-store"),
                                          runs_per_delivery=per)
 
 
 # Streaming -------------------------------------------------------------------
+# Each job takes the folder that holds its state and checkpoint: with the same
+# ``store`` it goes on where it stopped, without one it starts anew.
 
-def _stream_store(spark: SparkSession, base_dir: str):
+def _stream_store(spark: SparkSession, base_dir: str, store: str = None):
     """The store of the cleaning stream over the folder's raw lines."""
     return streaming_postings.stream_clean_postings(
         spark, tables.table_path(base_dir, "raw_postings"), tables.skill_aliases(spark, base_dir),
-        tables.blocked_skills(spark, base_dir), _scratch(spark, "posting-stream"))
+        tables.blocked_skills(spark, base_dir), store or _scratch(spark, "posting-stream"))
 
 
-def stream_dedup_postings(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_dedup_postings(spark: SparkSession, base_dir: str, store: str = None) -> DataFrame:
     return streaming_postings.stream_dedup_postings(spark, tables.table_path(base_dir, "raw_postings"),
-                                                    _scratch(spark, "dedup-stream"))
+                                                    store or _scratch(spark, "dedup-stream"))
 
 
-def stream_clean_postings(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _stream_store(spark, base_dir).jobs()
+def stream_clean_postings(spark: SparkSession, base_dir: str, store: str = None) -> DataFrame:
+    return _stream_store(spark, base_dir, store).jobs()
 
 
-def stream_weekly_postings(spark: SparkSession, base_dir: str) -> DataFrame:
-    return streaming_aggregates.stream_weekly_postings(spark, _stream_store(spark, base_dir))
+def stream_weekly_postings(spark: SparkSession, base_dir: str, store: str = None) -> DataFrame:
+    return streaming_aggregates.stream_weekly_postings(spark, _stream_store(spark, base_dir, store))
 
 
-def stream_skill_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return streaming_aggregates.stream_skill_counts(spark, _stream_store(spark, base_dir))
+def stream_skill_counts(spark: SparkSession, base_dir: str, store: str = None) -> DataFrame:
+    return streaming_aggregates.stream_skill_counts(spark, _stream_store(spark, base_dir, store))
 
 
-def stream_job_cards(spark: SparkSession, base_dir: str) -> DataFrame:
-    return streaming_cards.stream_job_cards(spark, tables.table_path(base_dir, "board_pages"), _scratch(spark, "card-stream"))
+def stream_job_cards(spark: SparkSession, base_dir: str, store: str = None) -> DataFrame:
+    return streaming_cards.stream_job_cards(spark, tables.table_path(base_dir, "board_pages"),
+                                            store or _scratch(spark, "card-stream"))
 
 
 # Approximate summaries, grouping, similarity and learned jobs ------------------

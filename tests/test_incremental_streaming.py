@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from hirelens import tasks
 from hirelens.functions import skills as skill_fns
-from hirelens.plans import incremental
+from hirelens.plans import incremental, run
 from hirelens.plans.store import PostingStore
 from hirelens.sources import tables
 from hirelens.streaming import aggregates, cards as card_stream, postings
@@ -80,3 +80,16 @@ def test_emitted_batch_is_written_once(spark, scratch):
     store._emit(spark.range(5).select(F.col("id").alias("line_no")), 7)  # a repeated merge of batch 7
     got = spark.read.parquet(store.path("emitted")).collect()
     assert sorted(r.line_no for r in got) == [0, 1, 2]
+
+
+def test_jobs_go_on_from_a_named_store(spark, small_dir, scratch):
+    for job in (tasks.incremental_clean, tasks.stream_clean_postings):
+        root = os.path.join(scratch, f"named-{job.__name__}")
+        first = sorted(job(spark, small_dir, store=root).select("job_id", "salary_vs_median_pct").collect(), key=str)
+        merged = PostingStore(spark, root).committed()
+        again = sorted(job(spark, small_dir, store=root).select("job_id", "salary_vs_median_pct").collect(), key=str)
+        assert first and again == first and PostingStore(spark, root).committed() == merged
+
+
+def test_no_published_run_is_no_error(spark, scratch):
+    assert run.latest_run(spark, os.path.join(scratch, "never-published")) is None
