@@ -8,13 +8,14 @@ boundary, then refines only those cells, until each boundary lies within the
 tolerance of its byte target (or a single row cannot be cut). With the
 boundaries known, the rows are exchanged once.
 
-Each shard consists of several consecutive parts, one sort group each, so no
-task ever orders a whole shard; a row's slot is its part's offset plus its
-place in the part.
+Each shard consists of several consecutive parts, one sort group each. Their
+number grows with the bytes, so no task ever orders much more than
+``part_bytes``; a row's slot is its part's offset plus its place in the part.
 """
 
 from bisect import bisect_left
 from itertools import accumulate
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ from hirelens.llm.texts import whole_text
 from hirelens.plans.storage import materialize
 
 KEY_BITS = 63
-#: Key bits resolved by the first count and by each refinement.
+#: Key bits resolved by the first count, at least, and by each refinement.
 FIRST_BITS, NEXT_BITS = 13, 10
 
 
@@ -39,21 +40,21 @@ def sort_key(doc_id: str = "doc_id", text: str = "text") -> Column:
     return F.shiftleft(high, 32).bitwiseOR(low)
 
 
-def byte_splitters(keyed: DataFrame, parts: int, tolerance: float = 0.002) -> list[int]:
-    """``parts - 1`` ascending keys that cut ``keyed(key, size)`` into parts of near-equal bytes.
+def byte_splitters(keyed: DataFrame, total: int, shards: int, parts_per_shard: int, tolerance: float = 0.0001) -> list[int]:
+    """``shards * parts_per_shard - 1`` ascending keys that cut ``keyed(key, size)``, ``total`` bytes, into even parts.
 
-    A boundary is accepted once the exact bytes below it are within
-    ``tolerance`` of a part's share from its target, or when its cell holds a
-    single row or a single key. The driver sees one number per counted cell:
-    at most 2^13 in the first round and 2^10 for each open boundary later,
-    whatever the number of rows.
+    A boundary is accepted once the exact bytes below it are near its target:
+    within ``tolerance`` of a shard between shards, within a quarter of a part
+    inside a shard. A cell that holds a single row or a single key is not cut
+    further. The driver sees one number per counted cell: 2^13 or some eight
+    for each part in the first round, and 2^10 for each cell refined later.
     """
-    total = keyed.agg(F.sum("size")).first()[0] or 0
-    targets = {j: total * j / parts for j in range(1, parts)}
-    slack = tolerance * total / parts
-    chosen: dict[int, int] = {}
-    shift, step = KEY_BITS, FIRST_BITS
-    below = {0: 0}  # of each cell that holds open boundaries: the bytes before its first key
+    parts = shards * parts_per_shard
+    between = lambda j: tolerance * total / shards if j % parts_per_shard == 0 else total / parts / 4
+    chosen = []
+    shift, step = KEY_BITS, max(FIRST_BITS, (4 * parts).bit_length())
+    # Of each cell that holds open boundaries: the bytes before its first key, and the boundaries with their slack.
+    below = {0: (0, [(total * j / parts, between(j)) for j in range(1, parts)])}
     while below and total:
         inside = F.shiftright("key", shift).isin(list(below))
         shift -= step
@@ -64,46 +65,58 @@ def byte_splitters(keyed: DataFrame, parts: int, tolerance: float = 0.002) -> li
             cells.setdefault(r["cell"] >> step, []).append(r)
         refine = {}
         for parent, members in cells.items():
-            ends = list(accumulate((r["size"] for r in members), initial=below[parent]))
-            for j, target in targets.items():
-                if j in chosen or not ends[0] <= target <= ends[-1]:
-                    continue
+            before, wanted = below[parent]
+            ends = list(accumulate((r["size"] for r in members), initial=before))
+            for target, slack in wanted:
                 i = max(bisect_left(ends, target), 1)
                 cell = members[i - 1]
                 off, key = min((abs(ends[k] - target), cell["cell"] + k - i + 1) for k in (i - 1, i))
                 if off <= slack or cell["n"] == 1 or shift == 0:
-                    chosen[j] = min(key << shift, (1 << KEY_BITS) - 1)
+                    chosen.append(min(key << shift, (1 << KEY_BITS) - 1))
                 else:
-                    refine[cell["cell"]] = ends[i - 1]
-        below, step = refine, NEXT_BITS
-    return sorted(chosen.values())
+                    refine.setdefault(cell["cell"], (ends[i - 1], []))[1].append((target, slack))
+        below, step = refine, min(NEXT_BITS, shift)
+    return sorted(chosen)
+
+
+def _numbers(values: list[int]) -> Column:
+    """One constant array, however many numbers it has."""
+    return F.split(F.lit(",".join(map(str, values))), ",").cast("array<long>") if values else F.array().cast("array<long>")
+
 
+def place_among(bounds: list[int], key: str) -> Column:
+    """How many of the ascending ``bounds`` are at most ``key``, by binary search."""
+    steps = [1 << bit for bit in reversed(range(len(bounds).bit_length()))]
+    known = _numbers(bounds)
+    return F.aggregate(_numbers(steps), F.lit(0).cast("long"), lambda at, step: F.when(
+        F.get(known, (at + step - 1).cast("int")) <= F.col(key), at + step).otherwise(at)).cast("int")
 
-def shard_documents(docs: DataFrame, shards: int = 8, parts_per_shard: int = 16,
+
+def shard_documents(docs: DataFrame, shards: int = 8, least_parts: int = 16, part_bytes: int = 1 << 30,
                     doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """All columns of ``docs`` plus ``size`` (bytes), ``shard`` (from 0) and ``slot`` (gapless from 0).
 
     A null text has no bytes and a null id hashes like any other value.
     Repeated rows are kept, each with its own slot. Input columns named like
-    an added one are replaced. An empty table gives an empty result.
+    an added one are replaced. An empty table gives an empty result. A shard is
+    sorted in ``least_parts`` parts, or more of about ``part_bytes`` each.
     """
     docs = docs.select([c for c in docs.columns if c not in ("size", "shard", "slot")])
     keyed = materialize(docs.select(sort_key(doc_id, text).alias("key"), byte_size(text).alias("size")), "shard-keys")
-    splitters = byte_splitters(keyed, shards * parts_per_shard)
-
-    def part_of(key: str) -> Column:
-        bounds = F.array(*[F.lit(s).cast("long") for s in splitters]) if splitters else F.array().cast("array<long>")
-        return F.size(F.filter(bounds, lambda s: s <= F.col(key)))
-
-    counts = {r["part"]: r["n"] for r in
-              keyed.groupBy(part_of("key").alias("part")).agg(F.count(F.lit(1)).alias("n")).collect()}
-    offsets = [sum(counts.get(p, 0) for p in range(part - part % parts_per_shard, part))
-               for part in range(shards * parts_per_shard)]
+    total = keyed.agg(F.sum("size")).first()[0] or 0
+    parts_per_shard = max(least_parts, ceil(total / shards / part_bytes))
+    splitters = byte_splitters(keyed, total, shards, parts_per_shard)
+
+    counts = {r["part"]: r["n"] for r in keyed.groupBy(place_among(splitters, "key").alias("part")).agg(
+        F.count(F.lit(1)).alias("n")).collect()}
+    offsets = []
+    for shard in range(shards):
+        parts = range(shard * parts_per_shard, (shard + 1) * parts_per_shard)
+        offsets += accumulate((counts.get(p, 0) for p in parts[:-1]), initial=0)
     place = F.row_number().over(Window.partitionBy("_part").orderBy("_key", "size"))
     return (docs.withColumns({"size": byte_size(text), "_key": sort_key(doc_id, text)})
-                .withColumn("_part", part_of("_key"))
+                .withColumn("_part", place_among(splitters, "_key"))
                 .withColumn("_place", place)
                 .withColumns({"shard": F.floor(F.col("_part") / parts_per_shard).cast("int"),
-                              "slot": F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]),
-                                                   F.col("_part") + 1) + F.col("_place") - 1})
+                              "slot": F.get(_numbers(offsets), F.col("_part")) + F.col("_place") - 1})
                 .drop("_key", "_part", "_place"))

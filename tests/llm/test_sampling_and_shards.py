@@ -3,6 +3,8 @@
 import re
 from collections import Counter, defaultdict
 
+import pytest
+
 from hirelens.llm import mixing, sharding
 from tests.llm.rows import SCHEMA, documents
 
@@ -65,9 +67,10 @@ def test_mix_of_nothing(spark):
     assert [r["taken"] for r in mixing.mixed_counts(blank).collect()] == [0, 0]
 
 
-def test_shards_are_even_and_gapless(spark):
+@pytest.mark.parametrize("part_bytes", [1 << 30, 2000])
+def test_shards_are_even_and_gapless(spark, part_bytes):
     rows = documents(3000)
-    out = sharding.shard_documents(spark.createDataFrame(rows, SCHEMA), shards=4, parts_per_shard=3).collect()
+    out = sharding.shard_documents(spark.createDataFrame(rows, SCHEMA), shards=4, least_parts=3, part_bytes=part_bytes).collect()
     assert Counter((r["doc_id"], r["text"]) for r in out) == Counter((r[0], r[1]) for r in rows)
     size, slots = Counter(), defaultdict(list)
     for r in out:
@@ -87,6 +90,12 @@ def test_one_text_in_most_rows_is_still_cut(spark):
     assert len(size) == 8 and max(size.values()) < 1.01 * min(size.values())
 
 
+def test_place_among_bounds(spark):
+    for bounds in ([], [5], [1, 4, 4, 4, 9], list(range(0, 40, 3))):
+        rows = spark.range(45).select("id", sharding.place_among(bounds, "id").alias("place")).collect()
+        assert all(r["place"] == sum(b <= r["id"] for b in bounds) for r in rows)
+
+
 def test_shards_of_few_rows(spark):
     assert sharding.shard_documents(spark.createDataFrame([], SCHEMA)).count() == 0
     same = spark.createDataFrame([(None, None, None, None)] * 3, SCHEMA)
