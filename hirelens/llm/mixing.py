@@ -5,16 +5,17 @@ Sources share a word budget by weight. A source cannot give more than
 others, again by weight, until no target exceeds its limit (found in one
 pass over the sources ordered by limit per unit of weight).
 
-Inside a source every document is owed ``target / source size`` copies. The
-whole part is allocated for certain. The fraction is the document's inclusion
-probability p, and documents are ranked by random odds u/(1-u) divided by
-inclusion odds p/(1-p); the source takes one more copy in that order until
-its words are used up. The order of a source is never sorted as a whole: its
-scores are summed in narrow bins first, and only the bin in which the budget
-ends is cut row by row.
-
-The result is a law per source (whole copies and a cut score), so applying it
-to documents is a join with one row per source.
+Inside a source, long documents are owed more copies than short ones: a text
+of twice the words counts ``2 ** length_power`` times as much, within the same
+limit and the same target for the source. The whole part of what a document is
+owed is allocated for certain. The fraction is its inclusion probability p,
+and documents are ranked by random odds u/(1-u) divided by inclusion odds
+p/(1-p); the source takes one more copy in that order until its words are used
+up. The order of a source is never sorted as a whole: its scores are summed in
+narrow bins first, and only the bin in which the budget ends is cut row by row.
+
+The result is a law per source and length class (whole copies, p and a cut
+score), so applying it to documents is a join with a few rows per source.
 """
 
 from dataclasses import dataclass
@@ -35,12 +36,33 @@ class MixPlan:
     weights: tuple = (5, 2, 1)
     total_share: float = 1.5
     max_repeats: int = 2
+    length_power: float = 0.25
 
 
 def word_count(text: str = "text") -> Column:
     return F.regexp_count(whole_text(text), F.lit(f"({SPACED_WORD})")).cast("long")
 
 
+def length_class(size: str = "size") -> Column:
+    """Binary digits of the word count; no words count like one."""
+    return F.length(F.bin(F.greatest(F.col(size), F.lit(1))))
+
+
+def fill_by_weight(shares: DataFrame, budget: Column, order: str, within: tuple = ()) -> DataFrame:
+    """``shares(limit, weight, fill)`` plus ``water``: the least of ``limit`` and ``water * weight`` adds up to ``budget``.
+
+    ``fill`` is the level at which a row reaches its limit, and ``order`` tells
+    rows of one level apart.
+    """
+    by_fill = Window.partitionBy(*within).orderBy("fill", F.col(order).asc_nulls_last())
+    # Were every row before this one at its limit, the others would share what is left at this level.
+    # The level rises while that holds and falls after, so the highest one is the water level.
+    left = budget - F.sum("limit").over(by_fill.rowsBetween(Window.unboundedPreceding, Window.currentRow)) + F.col("limit")
+    open_weight = F.sum("weight").over(by_fill.rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    return shares.withColumn("level", F.try_divide(left, open_weight)).withColumn(
+        "water", F.coalesce(F.max("level").over(Window.partitionBy(*within)), F.lit(0.0))).drop("level")
+
+
 def source_targets(sources: DataFrame, plan: MixPlan) -> DataFrame:
     """``sources(source, source_size)`` plus ``target`` words.
 
@@ -49,53 +71,60 @@ def source_targets(sources: DataFrame, plan: MixPlan) -> DataFrame:
     """
     by_name = Window.orderBy(F.col("source").asc_nulls_last())
     weights = F.array(*[F.lit(float(w)) for w in plan.weights])
-    limit = F.col("source_size") * plan.max_repeats
-    ranked = (sources.withColumn("weight", F.element_at(weights, (F.row_number().over(by_name) - 1) % len(plan.weights) + 1))
-                     .withColumns({"limit": limit, "fill": limit / F.col("weight")}))
-    by_fill = Window.orderBy("fill", F.col("source").asc_nulls_last())
-    everything = by_fill.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    # Were every source before this one at its limit, the others would share what is left at this level.
-    # The level rises while that holds and falls after, so the highest one is the water level.
-    left = (F.sum("source_size").over(everything) * plan.total_share
-            - F.sum("limit").over(by_fill.rowsBetween(Window.unboundedPreceding, Window.currentRow)) + F.col("limit"))
-    level = left / F.sum("weight").over(by_fill.rowsBetween(Window.currentRow, Window.unboundedFollowing))
-    water = F.max("level").over(everything)
-    return ranked.withColumn("level", level).withColumn("water", water).select(
-        "source", "source_size", F.least(F.col("limit").cast("double"), F.col("water") * F.col("weight")).alias("target"))
+    ranked = sources.withColumns({
+        "weight": F.element_at(weights, (F.row_number().over(by_name) - 1) % len(plan.weights) + 1),
+        "limit": (F.col("source_size") * plan.max_repeats).cast("double"),
+        "budget": F.sum("source_size").over(Window.partitionBy()) * plan.total_share})
+    filled = fill_by_weight(ranked.withColumn("fill", F.col("limit") / F.col("weight")), F.col("budget"), "source")
+    return filled.select("source", "source_size", F.least("limit", F.col("water") * F.col("weight")).alias("target"))
+
+
+def copies_owed(classes: DataFrame, plan: MixPlan) -> DataFrame:
+    """``classes(source, length, class_size, source_size, target)`` plus ``owed``, the copies due to each document.
+
+    Over the words of a source they add up to its target.
+    """
+    emphasis = F.pow(F.lit(2.0), plan.length_power * F.col("length"))
+    ranked = classes.withColumns({"emphasis": emphasis, "limit": (F.col("class_size") * plan.max_repeats).cast("double"),
+                                  "weight": F.col("class_size") * emphasis, "fill": plan.max_repeats / emphasis})
+    filled = fill_by_weight(ranked, F.col("target"), "length", ("source",))
+    owed = F.least(F.lit(float(plan.max_repeats)), F.col("water") * F.col("emphasis"))
+    return filled.select(*classes.columns, owed.alias("owed"))
 
 
 def mix_law(docs: DataFrame, plan: MixPlan = MixPlan(), doc_id: str = "doc_id", text: str = "text",
             source: str = "source") -> tuple[DataFrame, DataFrame]:
     """The sampling frame and the law of the mix.
 
-    The frame has one narrow row per document: ``doc_id, source, size, draw``.
-    The law has one row per source: ``source, source_size, target, whole, p,
-    cut``. A document takes ``whole`` copies, and one more if its draw's score
-    is at most ``cut``.
+    The frame has one narrow row per document: ``doc_id, source, size, length,
+    draw``. The law has one row per source and length class: ``source, length,
+    source_size, target, whole, p, cut``. A document takes ``whole`` copies,
+    and one more if its draw's score is at most ``cut``.
     """
     frame = materialize(docs.select(F.col(doc_id).alias("doc_id"), F.col(source).alias("source"),
                                     word_count(text).alias("size"),
-                                    unit_interval(F.col(doc_id), whole_text(text)).alias("draw")), "mix-frame")
-    sources = frame.groupBy("source").agg(F.sum("size").alias("source_size"))
-    rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    rates = materialize(source_targets(sources, plan).withColumn("rate", rate).select(
-        "source", "source_size", "target", F.floor("rate").alias("whole"), (F.col("rate") - F.floor("rate")).alias("p")),
-        "mix-rates")
-
-    scored = _join_source(frame, rates).where((F.col("p") > 0) & (F.col("size") > 0)).select(
-        "source", "size", score().alias("score"), (F.col("target") - F.col("whole") * F.col("source_size")).alias("rest"))
+                                    unit_interval(F.col(doc_id), whole_text(text)).alias("draw"))
+                            .withColumn("length", length_class()), "mix-frame")
+    classes = materialize(frame.groupBy("source", "length").agg(F.sum("size").alias("class_size")), "mix-classes")
+    targets = source_targets(classes.groupBy("source").agg(F.sum("class_size").alias("source_size")), plan)
+    owed = copies_owed(_join_law(classes, targets), plan)
+    whole = F.floor("owed")
+    certain = F.sum(whole * F.col("class_size")).over(Window.partitionBy("source"))
+    rates = materialize(owed.select("source", "length", "source_size", "target", whole.alias("whole"),
+                                    (F.col("owed") - whole).alias("p"), (F.col("target") - certain).alias("rest")), "mix-rates")
+
+    scored = _join_law(frame, rates, "length").where((F.col("p") > 0) & (F.col("size") > 0)).select(
+        "source", "size", score().alias("score"), "rest")
     scored = scored.withColumn("bin", F.floor(F.col("score") * BINS).cast("int"))
     bins = scored.groupBy("source", "bin").agg(F.sum("size").alias("in_bin"))
     before = F.sum("in_bin").over(Window.partitionBy("source").orderBy("bin")) - F.col("in_bin")
-    bins = bins.withColumn("before", before).drop("in_bin").withColumnsRenamed({"source": "bin_source", "bin": "bin_no"})
+    bins = bins.withColumn("before", before).drop("in_bin")
     running = F.sum("size").over(Window.partitionBy("source", "bin").orderBy("score"))
-    placed = scored.withColumn("running", running).join(
-        bins, F.col("source").eqNullSafe(F.col("bin_source")) & (F.col("bin") == F.col("bin_no")))
+    placed = _join_law(scored.withColumn("running", running), bins, "bin")
     # A document goes in if that brings the source closer to its target than leaving it out.
     taken = F.col("before") + F.col("running") - F.col("size") / 2 <= F.col("rest")
-    cuts = placed.where(taken).groupBy("source").agg(F.max("score").alias("cut")).withColumnRenamed("source", "cut_source")
-    law = rates.join(cuts, F.col("source").eqNullSafe(F.col("cut_source")), "left").drop("cut_source")
-    return frame, materialize(law, "mix-law")
+    cuts = placed.where(taken).groupBy("source").agg(F.max("score").alias("cut"))
+    return frame, materialize(_join_law(rates.drop("rest"), cuts, how="left"), "mix-law")
 
 
 def score(draw="draw", p="p") -> Column:
@@ -111,9 +140,13 @@ def copies(law: str = "", draw: str = "draw") -> Column:
     return (F.col(whole) + F.when(extra, 1).otherwise(0)).cast("int")
 
 
-def _join_source(rows: DataFrame, per_source: DataFrame) -> DataFrame:
-    law = per_source.withColumnRenamed("source", "law_source")
-    return rows.join(law, F.col("source").eqNullSafe(F.col("law_source"))).drop("law_source")
+def _join_law(rows: DataFrame, law: DataFrame, *also: str, how: str = "inner") -> DataFrame:
+    """Joins by source, where null is a source of its own, and by further columns without nulls."""
+    named = law.withColumnsRenamed({c: f"law_{c}" for c in ("source", *also)})
+    same = F.col("source").eqNullSafe(F.col("law_source"))
+    for c in also:
+        same = same & (F.col(c) == F.col(f"law_{c}"))
+    return rows.join(named, same, how).drop("law_source", *[f"law_{c}" for c in also])
 
 
 def mixed_counts(docs: DataFrame, plan: MixPlan = MixPlan(), **columns) -> DataFrame:
@@ -123,7 +156,7 @@ def mixed_counts(docs: DataFrame, plan: MixPlan = MixPlan(), **columns) -> DataF
     repeated rows are drawn alike. An empty table gives an empty result.
     """
     frame, law = mix_law(docs, plan, **columns)
-    return _join_source(frame, law).select(
+    return _join_law(frame, law, "length").select(
         "doc_id", "size", "source", "source_size", "target", copies().alias("copies"),
         (F.col("size") * copies()).alias("taken"))
 
@@ -132,10 +165,11 @@ def mix_documents(docs: DataFrame, plan: MixPlan = MixPlan(), doc_id: str = "doc
                   source: str = "source") -> DataFrame:
     """The mix itself: the columns of ``docs``, each row as often as the mix takes it.
 
-    A document of no words takes as many copies as its source takes for certain.
+    A document of no words is drawn like one of a single word.
     """
     _, law = mix_law(docs, plan, doc_id, text, source)
-    law = law.select(F.struct("source", "whole", "p", "cut").alias("_law"))
-    rows = docs.withColumn("_draw", unit_interval(F.col(doc_id), whole_text(text)))
-    joined = rows.join(law, F.col(source).eqNullSafe(F.col("_law.source")))
+    law = law.select(F.struct("source", "length", "whole", "p", "cut").alias("_law"))
+    rows = docs.withColumns({"_draw": unit_interval(F.col(doc_id), whole_text(text)), "_size": word_count(text)})
+    joined = rows.withColumn("_length", length_class("_size")).join(
+        law, F.col(source).eqNullSafe(F.col("_law.source")) & (F.col("_length") == F.col("_law.length")))
     return joined.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), copies("_law", "_draw")))).select(*docs.columns)

@@ -50,6 +50,17 @@ def test_mix_meets_targets(spark):
     assert sorted(map(str, again)) == sorted(map(str, got))
 
 
+def test_long_documents_are_taken_more_often(spark):
+    rows = [(i, "w " * (4 if i % 2 else 64), "a") for i in range(4000)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    plan = mixing.MixPlan(weights=(1,), total_share=0.4, length_power=0.25)
+    copies = defaultdict(list)
+    for r in mixing.mixed_counts(df, plan).collect():
+        copies[r["size"]].append(r["copies"])
+    owed = 0.4 * 68 / (64 * 2 + 4)  # a text of 16 times the words counts twice
+    assert abs(sum(copies[64]) / 2000 - 2 * owed) < 0.03 and abs(sum(copies[4]) / 2000 - owed) < 0.04
+
+
 def test_mixed_documents_repeat_as_counted(spark):
     df = spark.createDataFrame(documents(), SCHEMA)
     counted = Counter()
