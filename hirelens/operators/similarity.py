@@ -1,93 +1,39 @@
 """Near-duplicate postings by MinHash locality-sensitive hashing.
 
-Descriptions become sets of word 3-shingles hashed to 64 bits, and each set
-gets ``bands * rows`` MinHash values, each band of ``rows`` values hashed to
-one bucket key; all of it is computed per Arrow batch by a vectorised pandas
-UDF (numpy for the hash matrix), so only the set and the band keys are kept. Postings sharing a
-bucket in any band are candidates, and every candidate's exact Jaccard
-index is computed from the shingle sets, so reported similarities are exact.
-With 12 bands of 9 rows a pair at similarity 0.9 becomes a candidate with
-probability 1 - (1 - 0.9^9)^12 > 0.997, and one at 0.5 with probability
-about 0.02, so candidates stay close to the true near-duplicates.
+Descriptions become sets of word 3-shingles hashed to 64 bits. Each distinct
+set gets ``bands * rows`` MinHash values, and each band of ``rows`` values is
+hashed to one bucket key. Sets sharing a bucket in any band are candidates,
+and every candidate's exact Jaccard index is computed from the sets, so
+reported similarities are exact. With 12 bands of 9 rows a pair at similarity
+0.9 becomes a candidate with probability 1 - (1 - 0.9^9)^12 > 0.997, and one
+at 0.5 with probability about 0.02, so candidates stay close to the true
+near-duplicates. All of it is built from Spark's own functions.
 """
 
-import re
-import sys
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from hirelens.plans.storage import materialize
 
 BANDS = 12
 ROWS = 9
-SEED = 20250630
-_MERSENNE = (1 << 61) - 1
-
-
-# Maximal runs of Unicode letters and digits (Python's \w without "_").
-WORD = re.compile(r"[^\W_]+")
+# Maximal runs of Unicode letters and digits.
+WORD = r"[\p{L}\p{N}]+"
 SHINGLE_WIDTH = 3
 
 
-def _coefficients(n: int, seed: int = SEED):
-    rng = np.random.default_rng(seed)
-    a = rng.integers(1, _MERSENNE, size=n, dtype=np.uint64) | np.uint64(1)
-    b = rng.integers(0, _MERSENNE, size=n, dtype=np.uint64)
-    return a, b
-
-
-def text_shingles(text: str, width: int = SHINGLE_WIDTH) -> set:
-    """Word ``width``-shingles of a text; words are maximal runs of Unicode
-    letters and digits, lower-cased."""
-    words = WORD.findall(text.lower())
-    return {" ".join(words[i:i + width]) for i in range(len(words) - width + 1)}
-
-
-def _shingle_batches(bands: int, rows: int, seed: int = SEED, width: int = SHINGLE_WIDTH):
-    a, b = _coefficients(bands * rows, seed)
-
-    def shingle_and_band(texts: pd.Series) -> pd.DataFrame:
-        import xxhash
-
-        sets, keys = [], []
-        for text in texts:
-            sh = sorted(xxhash.xxh64_intdigest(s.encode("utf-8")) for s in text_shingles(text, width))
-            if not sh:
-                sets.append([])
-                keys.append([])
-                continue
-            x = np.array(sh, dtype=np.uint64)
-            # One hash function per row: (a * x + b) with 64-bit wrap-around,
-            # keeping the high bits; MinHash is the minimum over the set.
-            sig = ((np.outer(a, x) + b[:, None]) >> np.uint64(3)).min(axis=1)
-            # Each band of ``rows`` MinHash values becomes one bucket key.
-            keys.append([xxhash.xxh64_intdigest(sig[j * rows:(j + 1) * rows].tobytes()) - (1 << 63)
-                         for j in range(bands)])
-            sets.append(x.view(np.int64).tolist())
-        return pd.DataFrame({"sh": sets, "buckets": keys})
-
-    return shingle_and_band
-
-
-SHINGLE_SCHEMA = T.StructType([T.StructField("sh", T.ArrayType(T.LongType())),
-                               T.StructField("buckets", T.ArrayType(T.LongType()))])
-
-
-def _ship_by_value():
-    from pyspark import cloudpickle
-
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+def shingle_set(words: str, width: int = SHINGLE_WIDTH) -> Column:
+    """Sorted distinct hashes of all runs of ``width`` words; needs at least that many words."""
+    starts = F.sequence(F.lit(0), F.size(words) - width)
+    return F.array_sort(F.array_distinct(F.transform(
+        starts, lambda i: F.xxhash64(*[F.get(F.col(words), i + k) for k in range(width)]))))
 
 
-def shingles_and_buckets(text_col, bands: int = BANDS, rows: int = ROWS):
-    """Struct of the sorted 64-bit shingle hashes and one LSH bucket key per
-    band, computed per Arrow batch on the executors."""
-    _ship_by_value()
-    return F.pandas_udf(_shingle_batches(bands, rows), SHINGLE_SCHEMA)(text_col)
+def bucket_keys(shingles: str, bands: int = BANDS, rows: int = ROWS) -> Column:
+    """One key per band: the hash of its ``rows`` MinHash values."""
+    smallest = lambda seed: F.array_min(F.transform(shingles, lambda s: F.xxhash64(s, seed)))
+    seeds = F.array(*[F.array(*[F.lit(band * rows + row) for row in range(rows)]) for band in range(bands)])
+    return F.transform(seeds, lambda band: F.xxhash64(F.transform(band, smallest)))
 
 
 def near_duplicate_postings(lines: DataFrame, threshold: float = 0.9, bands: int = BANDS,
@@ -98,16 +44,16 @@ def near_duplicate_postings(lines: DataFrame, threshold: float = 0.9, bands: int
     Postings with the same set form one class. Only classes are indexed and
     compared, so boilerplate repeated on thousands of postings is one entry;
     the pairs of postings are written out at the end."""
-    # Spread the descriptions evenly by posting id before the Python work.
+    words = F.regexp_extract_all(F.lower("description_snippet"), F.lit(WORD), F.lit(0))
     docs = (lines.where(F.col("job_id").isNotNull() & F.col("description_snippet").isNotNull())
-                 .select("job_id", "description_snippet").repartition("job_id")
-                 .select("job_id", shingles_and_buckets(F.col("description_snippet"), bands, rows).alias("s"))
-                 .select("job_id", "s.sh", "s.buckets")
-                 .where(F.size("sh") > 0))
+                 .select("job_id", "description_snippet").repartition("job_id")  # spread evenly before the hashing
+                 .select("job_id", words.alias("words")).where(F.size("words") >= SHINGLE_WIDTH)
+                 .select("job_id", shingle_set("words").alias("sh")))
     # Two independent 64-bit hashes of the set.
     docs = docs.withColumn("set_id", F.struct(F.xxhash64("sh").alias("a"), F.xxhash64(F.lit(1), "sh").alias("b")))
     docs = materialize(docs, "shingles")
-    sets = materialize(docs.select("set_id", "sh", "buckets").dropDuplicates(["set_id"]), "shingle-sets")
+    sets = docs.select("set_id", "sh").dropDuplicates(["set_id"])
+    sets = materialize(sets.withColumn("buckets", bucket_keys("sh", bands, rows)), "shingle-sets")
 
     def side(df: DataFrame, name: str, **columns) -> DataFrame:
         return df.select(F.col("set_id").alias(f"set_{name}"), *[F.col(old).alias(new) for new, old in columns.items()])

@@ -1,6 +1,7 @@
 """Approximate summaries, grouping and near-duplicates against brute force."""
 
 import random
+import re
 
 from pyspark.sql import functions as F
 
@@ -101,6 +102,11 @@ def test_company_groups_match_union_find(spark):
     assert got["Beta LLC"] == ("Beta LLC", 1)
 
 
+def _shingles(text):
+    words = re.findall(r"[^\W_]+", text.lower())
+    return {tuple(words[i:i + 3]) for i in range(len(words) - 2)}
+
+
 def _jaccard(a, b):
     return len(a & b) / len(a | b)
 
@@ -123,7 +129,7 @@ def test_near_duplicates_recall_and_precision(spark):
     rows = [(j, t, n) for n, (j, t) in enumerate(zip(ids, texts))]
     df = spark.createDataFrame(rows, "job_id string, description_snippet string, line_no long")
     got = {(r.job_id_a, r.job_id_b): r.similarity for r in similarity.near_duplicate_postings(df, 0.9).collect()}
-    sets = {j: similarity.text_shingles(t) for j, t in zip(ids, texts)}
+    sets = {j: _shingles(t) for j, t in zip(ids, texts)}
     truth = {}
     for i, a in enumerate(ids):
         for b in ids[i + 1:]:
