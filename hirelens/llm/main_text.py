@@ -39,19 +39,30 @@ _HINT = re.compile(r"""\b(?:class|id|role)\s*=\s*["']?[^"'>]*?(?<![a-z])(?:ads?|
 _ARTICLE_HINT = re.compile(r"""\b(?:class|id|role|itemprop)\s*=\s*["']?[^"'>]*?(?<![a-z])(?:article\w*|content|main|post|entry|story|text|body)(?![a-z])""", re.I)
 
 NEVER = 1000.0
+#: What a container says about its text.
+PLAIN, HINTED, ARTICLE, BOILERPLATE = range(4)
 
 
-def page_blocks(html: str) -> list:
-    """Blocks as ``[text, link characters, container, depth, zone]``; zone is -1 boilerplate, 1 article, 0 unknown."""
-    blocks, stack = [], [("", 0, 0)]  # name, container number, zone
-    parts, linked, in_link, holders, at = [], 0, False, 0, 0
+def container_kind(name: str, attributes: str) -> int:
+    named = attributes and name not in ("html", "body")
+    if name in _BOILERPLATE or (named and _HINT.search(attributes)):
+        return BOILERPLATE
+    if name in ("article", "main"):
+        return ARTICLE
+    return HINTED if named and _ARTICLE_HINT.search(attributes) else PLAIN
+
+
+def page_blocks(html: str) -> tuple:
+    """Blocks as ``[text, link characters, container, depth]``, and containers as ``(parent, kind)``, parents first."""
+    blocks, stack, holders = [], [("", 0)], [(0, PLAIN)]  # the stack has names and container numbers
+    parts, linked, in_link, at = [], 0, False, 0
 
     def flush():
         nonlocal linked
         if parts:
             text = " ".join(unescape("".join(parts)).split())
             if text:
-                blocks.append([text, linked, stack[-1][1], len(stack), stack[-1][2]])
+                blocks.append([text, linked, stack[-1][1], len(stack)])
             parts.clear()
         linked = 0
 
@@ -76,13 +87,8 @@ def page_blocks(html: str) -> list:
         if name not in _HOLDERS:
             continue
         if not tag[2]:
-            zone = stack[-1][2]
-            if name in _BOILERPLATE or (tag[4] and name not in ("html", "body") and _HINT.search(tag[4])):
-                zone = -1
-            elif zone == 0 and (name in ("article", "main") or (tag[4] and _ARTICLE_HINT.search(tag[4]))):
-                zone = 1
-            holders += 1
-            stack.append((name, holders, zone))
+            holders.append((stack[-1][1], container_kind(name, tag[4])))
+            stack.append((name, len(holders) - 1))
         else:
             for depth in range(len(stack) - 1, 0, -1):
                 if stack[depth][0] == name:
@@ -91,20 +97,30 @@ def page_blocks(html: str) -> list:
     if at < len(html):
         parts.append(html[at:])
     flush()
-    return blocks
-
-
-def label_costs(block: list, has_article: bool) -> tuple:
+    return blocks, holders
+
+
+def container_signs(blocks: list, holders: list) -> list:
+    """``(doubt, support)`` of each container: what it adds to the price of keeping and of dropping its blocks."""
+    signs, inside = [(0.0, 0.0)], [False]
+    for parent, kind in holders[1:]:
+        doubt, support = signs[parent]
+        signs.append((NEVER if kind == BOILERPLATE else doubt, max(support, {HINTED: 3.0, ARTICLE: 8.0}.get(kind, 0.0))))
+        inside.append(kind != BOILERPLATE and (kind == ARTICLE or inside[parent]))
+    words, in_articles = 1, 0
+    for text, _, at, _ in blocks:
+        if not signs[at][0]:
+            words += text.count(" ") + 1
+            in_articles += (text.count(" ") + 1) * inside[at]
+    # Beside an article, other text needs more length to count as content.
+    return [(doubt + (0 if within else 6 * in_articles / words), support) for (doubt, support), within in zip(signs, inside)]
+
+
+def label_costs(block: list, doubt: float, support: float) -> tuple:
     """Price of calling a block boilerplate, and of calling it content."""
-    text, linked, _, _, zone = block
-    if zone < 0:
-        return 0.0, NEVER
-    if zone > 0:
-        return 40.0, 4.0 * linked / (len(text) + 1)
-    if has_article:
-        return 0.0, 30.0
+    text, linked, _, _ = block
     words = text.count(" ") + 1
-    return min(words, 40) * 0.5, 3.0 + 8.0 * linked / (len(text) + 1)
+    return min(words, 40) * 0.5 + support, 3.0 + 8.0 * linked / (len(text) + 1) + doubt
 
 
 def content_side(costs: list, edges: list) -> list:
@@ -162,9 +178,9 @@ def smoothness(blocks: list) -> list:
 
 def main_text(html: str) -> str:
     """The article's blocks in page order, joined by a space; empty where there is none."""
-    blocks = page_blocks(html)
-    has_article = any(b[4] > 0 for b in blocks)
-    kept = content_side([label_costs(b, has_article) for b in blocks], smoothness(blocks))
+    blocks, holders = page_blocks(html)
+    signs = container_signs(blocks, holders)
+    kept = content_side([label_costs(b, *signs[b[2]]) for b in blocks], smoothness(blocks))
     return " ".join(b[0] for b, keep in zip(blocks, kept) if keep)
 
 

@@ -28,6 +28,17 @@ def test_pages_without_an_article_element():
     assert [main_text(x) for x in ("", "<", "<p", "<nav>x", "<article>", "<script>a")] == [""] * 6
 
 
+PARAGRAPH = "A paragraph with a good many words in it so that nobody takes it for a button or a menu."
+
+
+def test_a_hinted_heading_does_not_stand_for_the_whole_text():
+    for name in ("text-center", "post-title", "story"):
+        page = f'<body><div class="{name}"><h1>The heading</h1></div><div><p>{PARAGRAPH}</p><p>{PARAGRAPH}</p></div><footer>us</footer></body>'
+        assert main_text(page) == f"The heading {PARAGRAPH} {PARAGRAPH}", name
+    links = "<p><a href=1>Home</a> <a href=2>About us</a></p>"
+    assert main_text(f'<div class="content"><p>{PARAGRAPH}</p></div><div class="body">{links}</div>') == PARAGRAPH
+
+
 def test_cut_is_the_cheapest_labelling():
     for seed in range(60):
         rng = random.Random(seed)
