@@ -3,7 +3,9 @@
 A page is cut into blocks of text. A small classifier prices both labels of
 every block from where it stands (article, menu, footer, advert ...), its
 length and its share of link text; these prices are the capacities to the two
-terminals of a flow network. Blocks that follow each other or share a
+terminals of a flow network. Class names and forms say little about a container
+that holds most of the page's text, as layout wrappers do, so their price falls
+with that share. Blocks that follow each other or share a
 container are joined by edges, the stronger the closer they stand in the page's
 tree, so that a short paragraph between long ones goes with its neighbours.
 The minimum cut is the cheapest labelling, and its content side is the text.
@@ -32,22 +34,30 @@ _INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i im
 #: Elements that hold blocks and are tracked as their containers.
 _HOLDERS = frozenset("html body main article section div nav header footer aside form ul ol dl table figure blockquote "
                      "details dialog menu fieldset center".split())
-_BOILERPLATE = frozenset("nav footer aside form menu dialog header fieldset".split())
+_BOILERPLATE = frozenset("nav footer aside menu dialog header".split())
 _HINT = re.compile(r"""\b(?:class|id|role)\s*=\s*["']?[^"'>]*?(?<![a-z])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|sidebar|side-bar|nav\w*|"""
                    r"""menu|breadcrumbs?|footer|header|masthead|comments?|replies|cookies?|consent|notice|alert|popup|modal|subscribe|"""
                    r"""newsletter|share|sharing|social|related|recommended|widget|disclaimer|complementary|contentinfo|navigation|search)(?![a-z])""", re.I)
 _ARTICLE_HINT = re.compile(r"""\b(?:class|id|role|itemprop)\s*=\s*["']?[^"'>]*?(?<![a-z])(?:article\w*|content|main|post|entry|story|text|body)(?![a-z])""", re.I)
 
+_REPLIES = re.compile(r"""\b(?:class|id)\s*=\s*(?:["'](?:[^"'>]*\s)?)?(?:comments?|replies)(?![a-z])""", re.I)
+
 NEVER = 1000.0
 #: What a container says about its text.
-PLAIN, HINTED, ARTICLE, BOILERPLATE = range(4)
+PLAIN, HINTED, ARTICLE, MAIN, DOUBTFUL, BOILERPLATE, REPLIES = range(7)
 
 
 def container_kind(name: str, attributes: str) -> int:
-    named = attributes and name not in ("html", "body")
-    if name in _BOILERPLATE or (named and _HINT.search(attributes)):
+    if name == "main":
+        return MAIN
+    if name in _BOILERPLATE:
         return BOILERPLATE
-    if name in ("article", "main"):
+    named = attributes and name not in ("html", "body")
+    if named and _REPLIES.search(attributes):
+        return REPLIES
+    if name in ("form", "fieldset") or (named and _HINT.search(attributes)):
+        return DOUBTFUL
+    if name == "article":
         return ARTICLE
     return HINTED if named and _ARTICLE_HINT.search(attributes) else PLAIN
 
@@ -100,20 +110,47 @@ def page_blocks(html: str) -> tuple:
     return blocks, holders
 
 
+def _held(words: list, holders: list) -> list:
+    """Sums over each container and all inside it."""
+    held = list(words)
+    for i in range(len(holders) - 1, 0, -1):
+        held[holders[i][0]] += held[i]
+    return held
+
+
 def container_signs(blocks: list, holders: list) -> list:
     """``(doubt, support)`` of each container: what it adds to the price of keeping and of dropping its blocks."""
-    signs, inside = [(0.0, 0.0)], [False]
+    inside, doubtful = [False], [False]  # an article; a container in doubt that no article inside it lifts
     for parent, kind in holders[1:]:
-        doubt, support = signs[parent]
-        signs.append((NEVER if kind == BOILERPLATE else doubt, max(support, {HINTED: 3.0, ARTICLE: 8.0}.get(kind, 0.0))))
-        inside.append(kind != BOILERPLATE and (kind == ARTICLE or inside[parent]))
-    words, in_articles = 1, 0
-    for text, _, at, _ in blocks:
-        if not signs[at][0]:
-            words += text.count(" ") + 1
-            in_articles += (text.count(" ") + 1) * inside[at]
+        article = kind in (ARTICLE, MAIN)
+        inside.append(kind < DOUBTFUL and (article or inside[parent]))
+        doubtful.append(kind >= DOUBTFUL or (doubtful[parent] and not article))
+    words, in_articles = [0.0] * len(holders), [0.0] * len(holders)
+    for text, linked, at, _ in blocks:
+        plain = (text.count(" ") + 1) * max(1 - linked / (len(text) + 1), 0)
+        words[at] += plain * (1 if doubtful[at] else 3)
+        in_articles[at] += plain * inside[at]
+    words, in_articles = _held(words, holders), _held(in_articles, holders)
     # Beside an article, other text needs more length to count as content.
-    return [(doubt + (0 if within else 6 * in_articles / words), support) for (doubt, support), within in zip(signs, inside)]
+    signs = [(6.0 * min(3 * in_articles[0] / (words[0] + 1), 1), 0.0)]
+    outer = [0]  # the outermost container that put the text in doubt
+    for i, (parent, kind) in enumerate(holders[1:], 1):
+        doubt, support = signs[parent]
+        first = outer[parent]
+        if kind == MAIN or (kind == ARTICLE and holders[first][1] != REPLIES and in_articles[first] == in_articles[0]):
+            doubt, support, first = 0.0, 8.0, 0
+        elif kind == ARTICLE:
+            support = 8.0
+        elif kind == HINTED:
+            support = max(support, 3.0)
+        elif kind == DOUBTFUL:
+            share = words[i] / (words[0] + 5)
+            doubt = max(doubt, 40 * min(max(3 - 5 * share, 0), 1))
+        elif kind != PLAIN:
+            doubt = NEVER
+        signs.append((doubt, support))
+        outer.append(first or (i if kind >= DOUBTFUL else 0))
+    return signs
 
 
 def label_costs(block: list, doubt: float, support: float) -> tuple:

@@ -39,6 +39,18 @@ def test_a_hinted_heading_does_not_stand_for_the_whole_text():
     assert main_text(f'<div class="content"><p>{PARAGRAPH}</p></div><div class="body">{links}</div>') == PARAGRAPH
 
 
+def test_layout_wrappers_and_page_wide_forms_keep_their_text():
+    inner = f'<nav>Menu</nav><div><p>{PARAGRAPH}</p><p>{PARAGRAPH}</p></div><div class="sidebar"><p>Some more to read</p></div>'
+    article = '<article><p>Short.</p></article><div class="sidebar"><p>Some more to read</p></div>'
+    for wrapper in ('div class="content-sidebar-wrap"', 'div class="has-sidebar"', "div class='with-nav'", 'form action="./page.aspx"'):
+        end = wrapper.split()[0]
+        assert main_text(f"<body><{wrapper}>{inner}</{end}><footer>us</footer></body>") == f"{PARAGRAPH} {PARAGRAPH}", wrapper
+        for name in ("article", "main"):
+            assert main_text(f"<{wrapper}>{article.replace('article', name)}</{end}><div class='footer'>Imprint</div>") == "Short.", wrapper
+    related = f'<div class="related"><article><p>{PARAGRAPH}</p></article></div><section id="comments"><article>{PARAGRAPH}</article></section>'
+    assert main_text(f"<article><p>{PARAGRAPH}</p><p>{PARAGRAPH}</p></article>{related}") == f"{PARAGRAPH} {PARAGRAPH}"
+
+
 def test_cut_is_the_cheapest_labelling():
     for seed in range(60):
         rng = random.Random(seed)
