@@ -14,12 +14,16 @@ million times is one passage.
 The remaining passages are gathered by anchor into shards of bounded size. A
 shard builds a compressed FM-index over its passages (wavelet matrix over the
 Burrows-Wheeler transform) and streams the passages through it by backward
-search, which reports the stretches made of windows found more than once. An
-anchor with more passages than a shard holds is cut into blocks, and its
-passages are streamed through each block's index.
+search, which reports the stretches made of windows found more than once.
+
+A common phrase can anchor a different passage in every document. The passages
+of such an anchor are cut again, by the few smallest hashes of each window
+instead of the smallest one, then by more of them, and by the whole window in
+the end. Equal windows still meet, and what meets nothing drops out each time.
 """
 
 import sys
+from functools import reduce
 from zlib import crc32
 
 import numpy as np
@@ -42,8 +46,10 @@ GROUP = 6
 PIECE = 32
 #: Words in a shard's index, about.
 SHARD_WORDS = 1 << 19
-#: Most passages of one anchor in one index.
+#: Most passages that share an anchor before they are cut again.
 BLOCK = 1 << 14
+#: Smallest hashes that make up the anchors of each further cut; 0 is the whole window.
+FINER = (2, 4, 8, 0)
 
 _MIX = np.array([0x9E3779B97F4A7C15 * (2 * i + 1) ** 3 & (1 << 64) - 1 | 1 for i in range(64)], np.uint64)
 
@@ -56,6 +62,42 @@ def _sliding_min(values: np.ndarray, span: int) -> np.ndarray:
     return np.minimum(values[:len(values) - (span - reach)], values[span - reach:])
 
 
+def _group_hashes(hashes: np.ndarray, group: int) -> np.ndarray:
+    groups = sum(hashes[i:len(hashes) - group + 1 + i] * _MIX[i] for i in range(group))
+    groups = (groups ^ groups >> np.uint64(29)) * _MIX[-1]
+    return groups ^ groups >> np.uint64(32)
+
+
+def _heads(anchors: np.ndarray) -> np.ndarray:
+    """First windows of the passages: where the anchor changes, and after every ``PIECE`` windows."""
+    place = np.arange(len(anchors))
+    new = np.concatenate(([True], anchors[1:] != anchors[:-1]))
+    return np.flatnonzero((place - np.maximum.accumulate(np.where(new, place, 0))) % PIECE == 0)
+
+
+def _chained(columns) -> np.ndarray:
+    """One hash for each row of several columns, in their order."""
+    key = np.uint64(0)
+    for column in columns:
+        key = (key ^ column) * _MIX[1]
+        key ^= key >> np.uint64(31)
+    return key
+
+
+def finer_passages(words: list, window: int, few: int, group: int = GROUP) -> tuple[np.ndarray, ...]:
+    """Like ``anchored_passages``, with anchors made of the ``few`` smallest hashes in each window, or of all its words for 0."""
+    hashes = np.fromiter(map(crc32, words), np.uint64, len(words))
+    whole = anchors = _chained(hashes[i:len(words) - window + 1 + i] for i in range(window))
+    if few:
+        group = min(group, window)
+        inside = np.lib.stride_tricks.sliding_window_view(_group_hashes(hashes, group), window - group + 1)
+        anchors = _chained(np.sort(inside, axis=1)[:, :few].T)
+    heads = _heads(anchors)
+    ends = np.append(heads[1:], len(anchors))
+    times = np.array([1 + (len(np.unique(whole[i:j])) < j - i) for i, j in zip(heads.tolist(), ends.tolist())])
+    return anchors[heads], times, heads, ends + window - 1
+
+
 def anchored_passages(words: list, window: int, group: int = GROUP) -> tuple[np.ndarray, ...]:
     """Anchor, its count in the passage (2 for more), first word and end of each passage.
 
@@ -66,13 +108,9 @@ def anchored_passages(words: list, window: int, group: int = GROUP) -> tuple[np.
         return np.empty(0, np.uint64), *[np.empty(0, np.int64)] * 3
     group = min(group, window)
     hashes = np.fromiter(map(crc32, words), np.uint64, n)
-    groups = sum(hashes[i:n - group + 1 + i] * _MIX[i] for i in range(group))
-    groups = (groups ^ groups >> np.uint64(29)) * _MIX[-1]
-    groups ^= groups >> np.uint64(32)
+    groups = _group_hashes(hashes, group)
     anchors = _sliding_min(groups, window - group + 1)
-    place = np.arange(len(anchors))
-    new = np.concatenate(([True], anchors[1:] != anchors[:-1]))
-    heads = np.flatnonzero((place - np.maximum.accumulate(np.where(new, place, 0))) % PIECE == 0)
+    heads = _heads(anchors)
     ends = np.append(heads[1:], len(anchors)) + window - 1
     times = np.ones(len(heads), np.int64)
     if len(np.unique(groups)) < len(groups):  # only then can a window occur twice in one passage
@@ -128,34 +166,45 @@ def _slices_column(text: str, places: str) -> Column:
     return F.arrow_udf(take, "array<string>")(F.col(text), F.col(places))
 
 
+def _finer_column(passage: str, window: int, few: int) -> Column:
+    """The passages of ``finer_passages`` with their words; ``at`` is the first word."""
+
+    def cut(passages: pa.Array) -> pa.Array:
+        import xxhash
+
+        out = []
+        for body in passages.cast(pa.binary()).to_pylist():
+            words = body.split(b" ")
+            anchor, times, start, stop = finer_passages(words, window, few)
+            parts = [b" ".join(words[i:j]) for i, j in zip(start.tolist(), stop.tolist())]
+            contents = np.array([xxhash.xxh64_intdigest(p) for p in parts], np.uint64).view(np.int64)
+            out.append([{"anchor": a, "times": t, "content": c, "at": i, "passage": p.decode()} for a, t, c, i, p in zip(
+                anchor.view(np.int64).tolist(), times.tolist(), contents.tolist(), start.tolist(), parts)])
+        return pa.array(out, pa.list_(pa.struct([("anchor", pa.int64()), ("times", pa.int32()), ("content", pa.int64()),
+                                                 ("at", pa.int32()), ("passage", pa.string())])))
+
+    return F.arrow_udf(cut, "array<struct<anchor:long,times:int,content:long,at:int,passage:string>>")(F.col(passage))
+
+
 def _shard_spans(rows: list, window: int):
-    """Repeated stretches of a shard's passages: rows of ``anchor, content, copies (0: only searched), passage``."""
-    number, text, begins, ends, least = {}, [np.zeros(1, np.int64)], [], [], []
-    length, held = 1, 0
-    for indexed in (True, False):
-        for _, _, copies, passage in rows:
-            if (copies > 0) != indexed:
-                continue
-            ids = np.array([number.setdefault(w, len(number) + 1) for w in passage.split(b" ")] + [0], np.int64)
-            begins.append(length)
-            ends.append(length + len(ids) - 1)
-            least.append(2 if indexed else 1)
-            text += [ids] * max(min(copies, 2), 1)
-            length += len(ids) * max(min(copies, 2), 1)
-        held = length if indexed else held
-    text = np.concatenate(text)
-    order = [r for r in rows if r[2] > 0] + [r for r in rows if r[2] == 0]
-    known = text[:held]
-    searched = np.where(text > known.max(), 0, text)  # words outside the index match nothing but the separator
-    begins = np.array(begins)
-    which, start, stop = repeated_spans(FMIndex(known, window), searched, begins, np.array(ends), np.array(least), window)
-    return ([order[i][0] for i in which.tolist()], [order[i][1] for i in which.tolist()],
+    """Repeated stretches of a shard's passages, given as rows of ``anchor, content, copies, passage``."""
+    number, text, begins, ends = {}, [np.zeros(1, np.int64)], [], []
+    length = 1
+    for _, _, copies, passage in rows:
+        ids = np.array([number.setdefault(w, len(number) + 1) for w in passage.split(b" ")] + [0], np.int64)
+        begins.append(length)
+        ends.append(length + len(ids) - 1)
+        text += [ids] * min(copies, 2)
+        length += len(ids) * min(copies, 2)
+    text, begins = np.concatenate(text), np.array(begins)
+    which, start, stop = repeated_spans(FMIndex(text, window), text, begins, np.array(ends), np.full(len(rows), 2), window)
+    return ([rows[i][0] for i in which.tolist()], [rows[i][1] for i in which.tolist()],
             start - begins[which] if len(which) else start, stop - begins[which] if len(which) else stop)
 
 
 def _search_shards(batches, window: int, shard_words: int):
-    """Streams rows sorted by anchor and block through one FM-index after another."""
-    rows, size, group, last = [], 0, None, None
+    """Streams rows sorted by anchor through one FM-index after another."""
+    rows, size, last = [], 0, (None, None)
 
     def report():
         anchor, content, start, stop = _shard_spans(rows, window)
@@ -164,21 +213,56 @@ def _search_shards(batches, window: int, shard_words: int):
                                           ["anchor", "content", "start", "stop"])
 
     for batch in batches:
-        columns = [batch.column(i).to_pylist() for i in range(4)] + [batch.column(4).cast(pa.binary()).to_pylist()]
-        for anchor, block, content, copies, passage in zip(*columns):
-            if (anchor, block) != group:
-                if size > shard_words or (rows and block + group[1] > 0):
-                    yield report()
-                    rows, size = [], 0
-                group = (anchor, block)
-            if (anchor, block, content) != last:  # a repeated row brings its passages again
-                last = (anchor, block, content)
+        columns = [batch.column(i).to_pylist() for i in range(3)] + [batch.column(3).cast(pa.binary()).to_pylist()]
+        for anchor, content, copies, passage in zip(*columns):
+            if anchor != last[0] and size > shard_words:
+                yield report()
+                rows, size = [], 0
+            if (anchor, content) != last:  # a repeated row brings its passages again
+                last = (anchor, content)
                 rows.append((anchor, content, copies, passage))
                 size += len(passage) // 5
     if rows:
         yield report()
 
 
+def _search(passages: DataFrame, window: int, shard_words: int) -> DataFrame:
+    """``anchor, content, start, stop`` of the repeated stretches in ``passages(anchor, content, copies, passage)``."""
+    return (passages.select("anchor", "content", "copies", "passage")
+                    .repartition("anchor").sortWithinPartitions("anchor", "content")
+                    .mapInArrow(lambda batches: _search_shards(batches, window, shard_words),
+                                "anchor long, content long, start int, stop int"))
+
+
+def _crowded(passages: DataFrame, block: int) -> DataFrame:
+    """Anchors of more than ``block`` passages."""
+    return materialize(passages.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > block).select("anchor"),
+                       "crowded-anchors")
+
+
+def _search_crowded(passages: DataFrame, window: int, block: int, shard_words: int) -> DataFrame:
+    """``_search`` for distinct passages whose anchors have too many of them for one index."""
+    rest = passages.select(F.struct("anchor", "content").alias("home"), F.lit(0).alias("at"), "copies", "passage")
+    found = []
+    for few in FINER:
+        parts = rest.select("home", F.col("at").alias("before"), "copies", F.explode(_finer_column("passage", window, few)).alias("p"))
+        parts = materialize(parts.select("home", (F.col("before") + F.col("p.at")).alias("at"), "copies", "p.times",
+                                         "p.anchor", "p.content", "p.passage"), "finer-passages")
+        shared = parts.groupBy("anchor").agg(F.sum(F.col("copies") * F.col("times")).alias("n")).where("n > 1").select("anchor")
+        parts = parts.join(shared, "anchor", "left_semi")
+        distinct = materialize(parts.groupBy("anchor", "content").agg(
+            F.least(F.sum("copies"), F.lit(2)).cast("int").alias("copies"), F.min("passage").alias("passage")), "finer-words")
+        crowded = _crowded(distinct, block) if few else None  # few passages can share a whole window
+        more = few and not crowded.isEmpty()
+        spans = _search(distinct.join(crowded, "anchor", "left_anti") if more else distinct, window, shard_words)
+        found.append(parts.join(spans, ["anchor", "content"]).select(
+            "home.anchor", "home.content", (F.col("at") + F.col("start")).alias("start"), (F.col("at") + F.col("stop")).alias("stop")))
+        if not more:
+            break
+        rest = parts.join(crowded, "anchor", "left_semi")
+    return reduce(DataFrame.unionByName, found)
+
+
 def repeated_places(docs: DataFrame, window: int = WINDOW, doc_id: str = "doc_id", text: str = "text",
                     block: int = BLOCK, shard_words: int = SHARD_WORDS) -> DataFrame:
     """``row, spans``: the repeated word stretches of every document that has any, by the row's hash."""
@@ -197,16 +281,13 @@ def repeated_places(docs: DataFrame, window: int = WINDOW, doc_id: str = "doc_id
         "x.places.anchor", "x.places.content", F.least("x.places.copies", F.lit(2)).cast("int").alias("copies"), "x.passage")
     worded = materialize(worded, "passage-words")
 
-    sizes = worded.groupBy("anchor").agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("blocks")).where("blocks > 1")
-    dealt = worded.join(sizes, "anchor", "left").withColumn("own", F.when(
-        F.col("blocks").isNotNull(), F.pmod("content", F.col("blocks")) + 1).otherwise(0).cast("int"))
-    # Blocks are numbered from 1; the passages of an anchor visit all of them but are indexed in their own.
-    dealt = dealt.withColumn("block", F.explode(F.when(F.col("own") > 0, F.sequence(F.lit(1), F.col("blocks"))).otherwise(F.array(F.lit(0)))))
-    dealt = dealt.select("anchor", "block", "content",
-                         F.when(F.col("block") == F.col("own"), F.col("copies")).otherwise(0).alias("copies"), "passage")
-    found = (dealt.repartition("anchor", "block").sortWithinPartitions("anchor", "block", "content")
-                  .mapInArrow(lambda batches: _search_shards(batches, window, shard_words),
-                              "anchor long, content long, start int, stop int"))
+    crowded = _crowded(worded, block)
+    if crowded.isEmpty():
+        found = _search(worded, window, shard_words)
+    else:
+        hot = worded.join(crowded, "anchor", "left_semi").dropDuplicates(["anchor", "content"])
+        found = _search(worded.join(crowded, "anchor", "left_anti"), window, shard_words).unionByName(
+            _search_crowded(hot, window, block, shard_words))
     found = found.groupBy("anchor", "content").agg(F.collect_set(F.struct("start", "stop")).alias("found"))
     return (places.join(found, ["anchor", "content"])
                   .select("row", F.transform("found", lambda s: F.struct(

@@ -51,6 +51,25 @@ def test_repeated_passages_are_removed(spark, limits):
     assert sorted((r["doc_id"], r["n_words"], r["n_removed"], r["kept_text"]) for r in got.collect()) == sorted(want)
 
 
+def test_a_common_phrase_with_different_text_around_it_stays_in_small_indexes(spark, monkeypatch):
+    rng = random.Random(12)
+    word = lambda: f"w{rng.randrange(10**6)}"
+    phrase = " ".join(word() for _ in range(20))
+    rows = [(i, " ".join([*(word() for _ in range(30)), phrase, *(word() for _ in range(30))])) for i in range(300)]
+    rows += [(1000 + i, f"{rows[i][1]} {word()}") for i in range(5)] + [rows[7], rows[7]]
+    search = substrings._shard_spans
+
+    def bounded(passages, window):
+        assert len(passages) <= 40, len(passages)
+        return search(passages, window)
+
+    monkeypatch.setattr(substrings, "_shard_spans", bounded)
+    got = substrings.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"), window=24, block=40, shard_words=1)
+    times = Counter(w for r in rows for w in windows(r[1].split(), 24))
+    want = [(i, len({at + j for at, w in enumerate(windows(text.split(), 24)) if times[w] > 1 for j in range(24)})) for i, text in rows]
+    assert sorted((r["doc_id"], r["n_removed"]) for r in got.collect()) == sorted(want)
+
+
 def test_no_rows_no_passages(spark):
     assert substrings.remove_repeated_passages(spark.createDataFrame([], SCHEMA)).count() == 0
 
