@@ -61,7 +61,7 @@ def find_credentials(docs: DataFrame, scope: int = 200, doc_id: str = "doc_id",
     """``doc_id, base, linked`` for every document: two arrays of ``struct<start, kind, stop>``.
 
     ``base`` holds the plain finds and ``linked`` the weak candidates that
-    have a complementary part within ``scope`` characters; both are sorted and
+    have a complementary part beside them within ``scope`` characters; both are sorted and
     ``kind`` is a position in ``KINDS``. A weak candidate that overlaps a base
     find is dropped, as that text is reported already. A null text is empty;
     rows with the same id and text get the same finds, and each keeps its row.
@@ -89,7 +89,9 @@ def find_credentials(docs: DataFrame, scope: int = 200, doc_id: str = "doc_id",
     offered = parts.withColumn("cell", F.explode(F.sequence(cell(F.col("part.start")), cell(F.col("part.stop")))))
     offered = offered.groupBy("doc_id", "text_key", "role", "cell").agg(
         F.array_sort(F.collect_set(F.struct(F.col("part.start").alias("start"), F.col("part.stop").alias("stop")))).alias("offers"))
-    near = lambda o: (o["start"] <= F.col("a.part.stop") + scope) & (o["stop"] >= F.col("a.part.start") - scope)
+    # What lies inside the candidate itself, like a long path in an address, completes nothing.
+    near = lambda o: (o["start"].between(F.col("a.part.stop"), F.col("a.part.stop") + scope)
+                      | o["stop"].between(F.col("a.part.start") - scope, F.col("a.part.start")))
     linked = (asking.alias("a").join(
         offered.alias("o"), F.col("a.doc_id").eqNullSafe(F.col("o.doc_id")) & (F.col("a.text_key") == F.col("o.text_key"))
         & (F.col("a.role") == F.col("o.role")) & (F.col("a.cell") == F.col("o.cell")))

@@ -48,6 +48,13 @@ def test_weak_parts_count_only_together(spark):
     assert kinds == {0: ["identifier", "secret"], 1: [], 2: [], 3: [], 4: ["endpoint", "secret"], 5: []}
 
 
+def test_a_value_does_not_complete_itself(spark):
+    link, uuid = "https://www.example.com/blog/2024/01/how-to-bake-sourdough-bread", "3f2b8c1e-9d4a-4e6b-8a7c-5d1f0e2b3c4d"
+    got = scan(spark, [f"Read {link} today", f"account_id: {uuid}", f"account_id: {uuid} kJ8vQz3LmN0pR5tX7wYb2cD4eF6gH9iA1sU"])
+    kinds = {i: {credentials.KINDS[s["kind"]] for s in r["linked"]} for i, r in got.items()}
+    assert kinds == {0: set(), 1: set(), 2: {"identifier", "secret"}}
+
+
 def test_repeated_and_missing_rows_stay(spark):
     df = spark.createDataFrame([(1, f"token={HEX}"), (1, f"token={HEX}"), (None, "user=ann https://a.example"), (None, None)],
                                "doc_id long, text string")
