@@ -42,3 +42,12 @@ def test_salary_estimate_rows(spark, small_dir):
     out = tasks.salary_estimate(spark, small_dir).collect()
     assert len(out) == jobs.where(F.col("salary_midpoint").isNull()).count()
     assert all(30000 <= r.estimated_salary <= 600000 for r in out)
+
+
+def test_salary_model_has_room_for_every_skill(spark):
+    rows = [("a", "senior", "top", "here", "remote", [f"skill {i}", f"skill {i + 1}"], 50000.0 + i) for i in range(30)]
+    model = learn.fit_salary_model(spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], (
+        "job_id long, role_category string, seniority string, company_tier string, location string, remote_type string, "
+        "skills_list array<string>, salary_midpoint double")))
+    skills = next(s for s in model.stages if hasattr(s, "vocabulary"))
+    assert len(skills.vocabulary) == skills.getVocabSize() == 31
