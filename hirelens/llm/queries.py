@@ -4,10 +4,12 @@ Each function takes a session and the folder, applies one operator with its
 production parameters to a whole table and returns one row per input row.
 """
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelens.llm import credentials, decontamination, licences, mixing, quality, sharding, simhash, substrings
+from hirelens.llm import alignment, credentials, decontamination, licences, mixing, quality, sharding, simhash, substrings
 from hirelens.llm import main_text as page_text
 from hirelens.llm.texts import whole_text
 
@@ -88,3 +90,13 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What stays of every document without the 35-word windows that occur elsewhere."""
     docs = substrings.remove_repeated_passages(table(spark, folder, "documents").select("doc_id", "text"), window=35)
     return docs.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str, tokenizers: str = None) -> DataFrame:
+    """How the tokens of a byte-level vocabulary match those of a vocabulary of pieces in every document.
+
+    ``tokenizers`` is the folder of both files on every executor; the environment variable TOKENIZER_DIR names it otherwise.
+    """
+    files = tokenizers or os.environ["TOKENIZER_DIR"]
+    return alignment.align_documents(table(spark, folder, "documents"), os.path.join(files, "byte_bpe_50k.json"),
+                                     os.path.join(files, "piece_bpe_32k.model"))
