@@ -99,28 +99,42 @@ def merge_in_lockstep(ends_a: np.ndarray, ends_b: np.ndarray, starts: np.ndarray
     return np.concatenate(links or empty, axis=1), np.sort(np.concatenate(cuts or empty, axis=1), axis=1)
 
 
-def _product(ids_a: np.ndarray, ids_b: np.ndarray) -> tuple:
-    """Every pair of the ids with how often it occurs; repeated ids are counted first if there are many."""
-    times_a, times_b = np.ones(len(ids_a), np.int64), np.ones(len(ids_b), np.int64)
-    if len(ids_a) * len(ids_b) > WIDE:
-        ids_a, times_a = np.unique(ids_a, return_counts=True)
-        ids_b, times_b = np.unique(ids_b, return_counts=True)
-    return np.repeat(ids_a, len(ids_b)), np.tile(ids_b, len(ids_a)), np.outer(times_a, times_b).ravel()
-
-
-def _spell_groups(ids_a, ids_b, cuts, first) -> list:
+def _tokens(texts: list, a: Vocabulary, b: Vocabulary) -> tuple:
+    """Ids of all texts under ``a`` and ``b``, one after another, with the texts' bounds in each."""
+    ids, sizes = ([], []), ([], [])
+    for chunk in (texts[i:i + 64] for i in range(0, len(texts), 64)):
+        for text, *both in zip(chunk, a.encode([" " + t for t in chunk]), b.encode(chunk)):
+            whole = (" " + text).encode()
+            sound = text and all(b"".join(map(v.spelled.__getitem__, x)) == whole for v, x in zip((a, b), both))
+            for side, found in enumerate(both):
+                ids[side].append(np.array(found if sound else [], np.int32))
+                sizes[side].append(len(ids[side][-1]))
+    flat = (np.concatenate(x) if x else np.zeros(0, np.int32) for x in ids)
+    return *flat, *(np.cumsum([0, *n]) for n in sizes)
+
+
+def _products(ids_a, ids_b, cuts, size) -> tuple:
+    """Places in ``ids_a`` and ``ids_b`` of every pair inside the groups that end at ``cuts``."""
+    many = size[0] * size[1]
+    group = np.repeat(np.arange(len(many)), many)
+    within = np.arange(len(group)) - np.repeat(np.cumsum(many) - many, many)
+    begin = cuts - size
+    return begin[0][group] + within // size[1][group], begin[1][group] + within % size[1][group]
+
+
+def _spell_groups(ids_a, ids_b, cuts, size, first) -> list:
     """Each document's groups as ``a1,a2|b1;a3|b2,b3``; ``first`` holds the document bounds in groups."""
-    # Place every token behind those of earlier groups and, for b, behind its own group's a.
-    size_a, size_b = np.diff(cuts, prepend=0)
-    text = np.empty(len(ids_a) + len(ids_b), object)
-    sign_a, sign_b = np.full(len(ids_a), ",", object), np.full(len(ids_b), ",", object)
-    sign_a[cuts[0] - 1], sign_b[cuts[1] - 1] = "|", ";"
-    at_a = np.arange(len(ids_a)) + np.repeat(cuts[1] - size_b, size_a)
-    at_b = np.arange(len(ids_b)) + np.repeat(cuts[0], size_b)
-    text[at_a] = ids_a.astype(str).astype(object) + sign_a
-    text[at_b] = ids_b.astype(str).astype(object) + sign_b
+    most = int(max(ids_a.max(initial=0), ids_b.max(initial=0))) + 1
+    spelled = [f"{i}{sign}" for sign in ",|;" for i in range(most)]
+    last_a, last_b = ids_a.copy(), ids_b.copy()
+    last_a[cuts[0] - 1] += most
+    last_b[cuts[1] - 1] += 2 * most
+    # Every token stands behind those of earlier groups and, for b, behind its own group's a.
+    order = np.empty(len(ids_a) + len(ids_b), np.int32)
+    order[np.arange(len(ids_a)) + np.repeat(cuts[1] - size[1], size[0])] = last_a
+    order[np.arange(len(ids_b)) + np.repeat(cuts[0], size[1])] = last_b
     bounds = np.concatenate([[0], cuts.sum(axis=0)])[first]
-    return ["".join(text[a:b])[:-1] for a, b in zip(bounds, bounds[1:])]
+    return ["".join(map(spelled.__getitem__, order[a:b].tolist()))[:-1] for a, b in zip(bounds, bounds[1:])]
 
 
 @dataclass
@@ -138,40 +152,37 @@ class Aligned:
 
 def align(texts: list, a: Vocabulary, b: Vocabulary) -> Aligned:
     """Aligns the tokens of ``a`` over a space and the text with those of ``b``, which adds the space itself."""
-    texts = [t or "" for t in texts]
-    ids_a, ids_b = a.encode([" " + t for t in texts]), b.encode(texts)
-    spell = lambda spelled, ids: b"".join(map(spelled.__getitem__, ids))
-    whole = [(" " + t).encode() if t else b"" for t in texts]
-    sound = [bool(w) and spell(a.spelled, x) == w == spell(b.spelled, y) for w, x, y in zip(whole, ids_a, ids_b)]
-    ids_a, ids_b = ([x if ok else [] for x, ok in zip(ids, sound)] for ids in (ids_a, ids_b))
-    first_a, first_b = (np.cumsum([0, *map(len, ids)]) for ids in (ids_a, ids_b))
-    ids_a, ids_b = (np.fromiter((i for x in ids for i in x), np.int64, n[-1]) for ids, n in ((ids_a, first_a), (ids_b, first_b)))
-
+    ids_a, ids_b, first_a, first_b = _tokens([t or "" for t in texts], a, b)
     starts = np.unique(first_a[:-1][np.diff(first_a) > 0])
     (i, j), cuts = merge_in_lockstep(np.cumsum(a.lengths[ids_a]), np.cumsum(b.lengths[ids_b]), starts)
     size = np.diff(cuts, prepend=0)
     first_group = np.searchsorted(cuts[0], first_a, "right")  # every document ends with a cut
+    doc_of = np.repeat(np.arange(len(texts)), np.diff(first_a))
+    width, span = len(b.spelled), len(a.spelled) * len(b.spelled)
+    key = lambda i, j: doc_of[i] * span + ids_a[i].astype(np.int64) * width + ids_b[j]
+
     # Tokens of a group overlap all of the other side, unless both sides have several.
     several = (size > 1).all(axis=0)
-    plain = ~several[np.searchsorted(cuts[0], i, "right")]
-    found = [(np.searchsorted(first_a, i[plain], "right") - 1, ids_a[i[plain]], ids_b[j[plain]], np.ones(plain.sum(), np.int64))]
-    for g in np.flatnonzero(several):
-        (end_a, end_b), (n_a, n_b) = cuts[:, g], size[:, g]
-        x, y, times = _product(ids_a[end_a - n_a:end_a], ids_b[end_b - n_b:end_b])
-        found.append((np.full(len(x), np.searchsorted(first_a, end_a - 1, "right") - 1), x, y, times))
-    doc, x, y, times = (np.concatenate(c) for c in zip(*found))
-
-    width = len(b.spelled)
-    keys, pair = np.unique(x * width + y, return_inverse=True)
-    held = doc * max(len(keys), 1) + pair
-    order = np.argsort(held, kind="stable")
-    new = np.flatnonzero(np.diff(held[order], prepend=-1))
-    times = np.add.reduceat(times[order], new) if len(new) else times
-    doc, pair = doc[order][new], pair[order][new]
+    wide = several & (size[0] * size[1] > WIDE)
+    plain = ~np.repeat(several, size[0])[i]
+    found, times = np.unique(np.concatenate([key(i[plain], j[plain]), key(*_products(ids_a, ids_b, *(
+        x[:, several & ~wide] for x in (cuts, size))))]), return_counts=True)
+    for g in np.flatnonzero(wide):  # count repeated ids before pairing them
+        (x, times_x), (y, times_y) = (np.unique(ids[end - n:end], return_counts=True)
+                                      for ids, end, n in zip((ids_a, ids_b), cuts[:, g], size[:, g]))
+        found = np.append(found, doc_of[cuts[0, g] - 1] * span + (x.astype(np.int64)[:, None] * width + y).ravel())
+        times = np.append(times, np.outer(times_x, times_y))
+    if wide.any():
+        found, same = np.unique(found, return_inverse=True)
+        summed = np.zeros(len(found), np.int64)
+        np.add.at(summed, same, times)
+        times = summed
+
+    keys, pair = np.unique(found % span, return_inverse=True)
     links = np.concatenate([[0], np.cumsum(size[0] * size[1])])[first_group]
     return Aligned({"n_a": np.diff(first_a), "n_b": np.diff(first_b), "n_groups": np.diff(first_group), "n_links": np.diff(links)},
-                   _spell_groups(ids_a, ids_b, cuts, first_group), np.searchsorted(doc, np.arange(len(texts) + 1)), pair, times,
-                   np.stack([keys // width, keys % width]), np.bincount(pair, minlength=len(keys)))
+                   _spell_groups(ids_a, ids_b, cuts, size, first_group), np.searchsorted(found, np.arange(len(texts) + 1) * span),
+                   pair, times, np.stack([keys // width, keys % width]), np.bincount(pair, minlength=len(keys)))
 
 
 STORED = ("doc_id long, block long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, pair array<int>, "
