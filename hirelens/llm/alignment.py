@@ -17,7 +17,7 @@ these pairs back. Frequent pairs so cost one row a block, not one a document.
 """
 
 import hashlib
-import os
+import json
 import sys
 from dataclasses import dataclass
 from functools import lru_cache
@@ -51,18 +51,25 @@ class Vocabulary:
     lengths: np.ndarray
 
 
+#: How byte-level vocabularies part a text before merging.
+PARTS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
 @lru_cache(maxsize=4)
 def byte_level(path: str) -> Vocabulary:
-    """A byte-level vocabulary file; the names of special tokens inside texts are plain text."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already fills the cores
-    from tokenizers import Tokenizer
+    """A byte-level vocabulary file whose ids follow the order of merges; names of special tokens in texts are plain text."""
+    from tiktoken import Encoding
 
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
+    with open(path, encoding="utf-8") as file:
+        stored = json.load(file)
+    special = {token["id"] for token in stored["added_tokens"]}
     letters = byte_of_letter()
-    spelled = [bytes(letters[c] for c in tokenizer.id_to_token(i)) for i in range(tokenizer.get_vocab_size())]
-    encode = lambda texts: [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-    return Vocabulary(encode, spelled, np.array([len(s) for s in spelled]))
+    ranks = {bytes(letters[c] for c in token): i for token, i in stored["model"]["vocab"].items() if i not in special}
+    encoding = Encoding("byte-level", pat_str=PARTS, mergeable_ranks=ranks, special_tokens={})
+    spelled = [b""] * (max(ranks.values()) + 1)
+    for token, i in ranks.items():
+        spelled[i] = token
+    return Vocabulary(lambda texts: [encoding.encode_ordinary(t) for t in texts], spelled, np.array([len(s) for s in spelled]))
 
 
 @lru_cache(maxsize=4)

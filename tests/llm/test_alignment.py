@@ -5,6 +5,7 @@ import os
 from collections import Counter, defaultdict
 
 import pytest
+from tokenizers import Tokenizer
 
 from hirelens.llm import alignment
 from tests.llm.rows import documents
@@ -16,11 +17,13 @@ ODD = [None, "", " ", "\t\n x", "▁x", "<|endoftext|> <s> <0x41>", "日本語
 
 def plain(texts):
     a, b = alignment.byte_level(A), alignment.pieces(B)
+    tokenizer = Tokenizer.from_file(A)
+    tokenizer.encode_special_tokens = True
     rows, holders = [], Counter()
     for text in texts:
         groups, x, y = [], [], []
         if text:
-            x, y, whole = a.encode([" " + text])[0], b.encode([text])[0], (" " + text).encode()
+            x, y, whole = tokenizer.encode(" " + text, add_special_tokens=False).ids, b.encode([text])[0], (" " + text).encode()
             if not b"".join(a.spelled[i] for i in x) == whole == b"".join(b.spelled[i] for i in y):
                 x, y = [], []
         ends = defaultdict(lambda: [0, 0])
