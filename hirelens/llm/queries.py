@@ -9,7 +9,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelens.llm import alignment, credentials, decontamination, licences, mixing, quality, sharding, simhash, substrings
+from hirelens.llm import alignment, credentials, decontamination, licences, mixing, personal_data, quality, sharding, simhash, substrings
 from hirelens.llm import main_text as page_text
 from hirelens.llm.texts import whole_text
 
@@ -92,6 +92,15 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     return docs.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
 
 
+def personal_data_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Mail and IP addresses, card and phone numbers in every document, with their positions."""
+    found = personal_data.find_personal_data(table(spark, folder, "documents"))
+    count = lambda n: F.size(F.filter("plain", lambda s: s["kind"] == n)).cast("long")
+    return found.select("doc_id", *[count(n).alias(f"n_{kind}") for n, kind in enumerate(personal_data.KINDS)],
+                        F.sha2(personal_data.span_list(F.col("plain")), 256).alias("base_sha256"),
+                        personal_data.span_list(F.concat("plain", "learned")).alias("spans"))
+
+
 def tokenizer_alignment(spark: SparkSession, folder: str, tokenizers: str = None) -> DataFrame:
     """How the tokens of a byte-level vocabulary match those of a vocabulary of pieces in every document.
 
