@@ -1,7 +1,7 @@
 """Reference SQL (DuckDB dialect) for the further market views."""
 
 from hirelens import rules
-from hirelens.plans.clean_sql import with_cleaned
+from hirelens.plans.clean_sql import _WS, with_cleaned
 
 
 def _r1(expr):
@@ -78,3 +78,38 @@ ranked AS (
 SELECT s.*, r.skill AS top_skill FROM settings s LEFT JOIN ranked r
   ON r.place = 1 AND s.role_category IS NOT DISTINCT FROM r.role_category AND s.seniority IS NOT DISTINCT FROM r.seniority
  AND s.remote_type IS NOT DISTINCT FROM r.remote_type AND s.company_tier IS NOT DISTINCT FROM r.company_tier""")
+
+# The median of the role's salaries of earlier days.
+PAY_AT_POSTING_SQL = with_cleaned(f"""
+, days AS (SELECT DISTINCT role_category, date_posted FROM jobs),
+earlier AS (SELECT d.role_category, d.date_posted, count(j.salary_midpoint) AS n, median(j.salary_midpoint) AS median
+            FROM days d LEFT JOIN jobs j ON j.role_category = d.role_category AND j.date_posted < d.date_posted GROUP BY 1, 2)
+SELECT j.job_id, j.role_category, j.date_posted, j.salary_midpoint, e.n AS earlier_salaries, e.median AS earlier_median,
+  {_r1('(j.salary_midpoint - e.median) / e.median * 100')} AS vs_earlier_pct
+FROM jobs j JOIN earlier e USING (role_category, date_posted)""")
+
+PAY_TRANSPARENCY_SQL = with_cleaned(f"""
+, r AS (SELECT nullif(regexp_extract(location, ',\\s*([A-Z][A-Z])$', 1), '') AS state, year_month,
+          coalesce(salary_min > 0 AND salary_min <= salary_max AND NOT isnan(salary_min) AND NOT isnan(salary_max), false) AS stated,
+          (salary_max - salary_min) / salary_min * 100 AS width FROM jobs)
+SELECT state, year_month, count(*) AS postings, count(*) FILTER (WHERE stated) AS with_range,
+  {_r1('count(*) FILTER (WHERE stated) / count(*) * 100')} AS range_pct, median(width) FILTER (WHERE stated) AS median_width_pct
+FROM r GROUP BY 1, 2""")
+
+def _told(column):
+    return f"(CASE WHEN trim({column}, {_WS}) NOT IN ('', 'nan', 'None') THEN trim({column}, {_WS}) END)"
+
+
+POSTING_LIFETIME_SQL = with_cleaned(f"""
+, seen AS (SELECT line_no, {_told('job_id')} AS job_id, {_told('role_category')} AS role_category,
+             CASE WHEN regexp_matches({_told('date_posted')}, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$')
+                  THEN try_cast({_told('date_posted')} AS DATE) END AS posted,
+             CAST(try_cast({_told('scraped_at')} AS TIMESTAMP) AS DATE) AS seen FROM raw),
+told AS (SELECT job_id, arg_min({{'r': role_category, 'p': posted}}, line_no) AS t, max(seen) AS last FROM seen WHERE job_id IS NOT NULL GROUP BY 1),
+aged AS (SELECT t.r AS role_category, greatest(last - t.p, 0) AS days, last < (SELECT max(seen) FROM seen) - 30 AS closed
+         FROM told WHERE t.r IS NOT NULL AND t.p IS NOT NULL AND last IS NOT NULL),
+counted AS (SELECT role_category, days, count(*) AS n, count(*) FILTER (WHERE closed) AS closed FROM aged GROUP BY 1, 2),
+risk AS (SELECT role_category, days, closed, sum(n) OVER (PARTITION BY role_category ORDER BY days DESC) AS at_risk FROM counted)
+SELECT role_category, CAST(days AS INTEGER) AS days, CAST(at_risk AS BIGINT) AS at_risk, closed,
+  product(1 - closed / at_risk) OVER (PARTITION BY role_category ORDER BY days) AS listed_share
+FROM risk WHERE closed > 0""")

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from hirelens import rules
 from hirelens.functions import skills as skill_fns
-from hirelens.operators import (approx, audit, cards, cleaning, coverage, dedup, drivers, features, groups, history,
-                                insights, learn, market, similarity, validation)
+from hirelens.operators import (approx, audit, cards, cleaning, coverage, dedup, demand, drivers, features, groups, history,
+                                insights, learn, market, pay, similarity, validation)
 from hirelens.operators.skills_table import explode_skills
 from hirelens.plans import editions, incremental, reports, run
 from hirelens.plans.clean import CleanResult, clean_postings
@@ -270,6 +270,30 @@ def posting_versions(spark: SparkSession, base_dir: str) -> DataFrame:
     return history.posting_versions(tables.raw_postings(spark, base_dir))
 
 
+def employer_pay_rank(spark: SparkSession, base_dir: str) -> DataFrame:
+    return pay.employer_pay_rank(cleaned(spark, base_dir).jobs)
+
+
+def pay_at_posting(spark: SparkSession, base_dir: str) -> DataFrame:
+    return pay.pay_at_posting(cleaned(spark, base_dir).jobs)
+
+
+def pay_transparency(spark: SparkSession, base_dir: str) -> DataFrame:
+    return pay.pay_transparency(cleaned(spark, base_dir).jobs)
+
+
+def posting_lifetime(spark: SparkSession, base_dir: str) -> DataFrame:
+    return demand.posting_lifetime(tables.raw_postings(spark, base_dir))
+
+
+def skill_demand_breaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    return demand.skill_demand_breaks(cleaned(spark, base_dir).jobs)
+
+
+def posting_seasonality(spark: SparkSession, base_dir: str) -> DataFrame:
+    return demand.posting_seasonality(cleaned(spark, base_dir).jobs)
+
+
 # Job cards from stored result pages --------------------------------------------
 
 def extract_job_cards(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -61,6 +61,9 @@ CASES = [
     ("approx_top_skills", I.FREQUENT_SKILLS_SQL),
     ("skill_salary_trend", M.SKILL_SALARY_TREND_SQL),
     ("dashboard_kpis", M.DASHBOARD_KPIS_SQL),
+    ("pay_at_posting", M.PAY_AT_POSTING_SQL),
+    ("pay_transparency", M.PAY_TRANSPARENCY_SQL),
+    ("posting_lifetime", M.POSTING_LIFETIME_SQL),
     ("posting_versions", H.POSTING_VERSIONS_SQL),
     ("export_raw_csv", R.EXPORT_RAW_CSV_SQL),
 ]
