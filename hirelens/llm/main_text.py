@@ -23,11 +23,13 @@ from pyspark.sql import functions as F
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])  # executors need no installed package
 
-# A comment, a declaration, an element whose inside is no text, or a tag with quoted attributes.
-_MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>"""
-    r"""|<(script|style|noscript|template|iframe|svg|select|textarea|button|object|head)\b(?:[^>"']|"[^"]*"|'[^']*')*+>.*?(?:</\1\s*>|\Z)"""
-    r"""|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>""", re.S | re.I)
+# A whole tag, read as browsers do: quotes only count where a value starts, so a stray one ends with its tag.
+_TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/>]*+)((?:=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>"'][^\s>]*+)?|[^>=])*+)>""")
+_ATTRIBUTE = re.compile(r"""([^\s/>=]++)\s*+(?:=\s*+("[^"]*+"|'[^']*+'|[^\s>]*+))?""")
+#: Elements whose inside is not markup; one that is never closed takes the rest of the page.
+_RAW = frozenset("script style title textarea iframe noembed noframes xmp".split())
+#: Elements with markup inside that is no text to read. One that is never closed is passed over.
+_UNREAD = frozenset("noscript template svg math select datalist button audio video canvas".split())
 #: Elements inside a line of text; every other element starts a new block.
 _INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span "
                     "strike strong sub sup time tt u var wbr".split())
@@ -35,12 +37,11 @@ _INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i im
 _HOLDERS = frozenset("html body main article section div nav header footer aside form ul ol dl table figure blockquote "
                      "details dialog menu fieldset center".split())
 _BOILERPLATE = frozenset("nav footer aside menu dialog header".split())
-_HINT = re.compile(r"""\b(?:class|id|role)\s*=\s*["']?[^"'>]*?(?<![a-z])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|sidebar|side-bar|nav\w*|"""
+_HINT = re.compile(r"""(?<![a-z])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|sidebar|side-bar|nav\w*|"""
                    r"""menu|breadcrumbs?|footer|header|masthead|comments?|replies|cookies?|consent|notice|alert|popup|modal|subscribe|"""
                    r"""newsletter|share|sharing|social|related|recommended|widget|disclaimer|complementary|contentinfo|navigation|search)(?![a-z])""", re.I)
-_ARTICLE_HINT = re.compile(r"""\b(?:class|id|role|itemprop)\s*=\s*["']?[^"'>]*?(?<![a-z])(?:article\w*|content|main|post|entry|story|text|body)(?![a-z])""", re.I)
-
-_REPLIES = re.compile(r"""\b(?:class|id)\s*=\s*(?:["'](?:[^"'>]*\s)?)?(?:comments?|replies)(?![a-z])""", re.I)
+_ARTICLE_HINT = re.compile(r"(?<![a-z])(?:article\w*|content|main|post|entry|story|text|body)(?![a-z])", re.I)
+_REPLIES = re.compile(r"(?:^|\s)(?:comments?|comment-?(?:list|thread|section|area|wrap\w*)|replies|disqus\w*|fb-comments|livefyre\w*|respond)(?![a-z])", re.I)
 
 NEVER = 1000.0
 #: What a container says about its text.
@@ -52,20 +53,71 @@ def container_kind(name: str, attributes: str) -> int:
         return MAIN
     if name in _BOILERPLATE:
         return BOILERPLATE
-    named = attributes and name not in ("html", "body")
-    if named and _REPLIES.search(attributes):
+    told = {}
+    if attributes and name not in ("html", "body"):
+        for key, value in _ATTRIBUTE.findall(attributes):
+            told.setdefault(key.lower(), value.strip("\"'"))
+    names = [told[key] for key in ("class", "id", "role") if key in told]
+    if any(map(_REPLIES.search, names)):
         return REPLIES
-    if name in ("form", "fieldset") or (named and _HINT.search(attributes)):
+    if name in ("form", "fieldset") or any(map(_HINT.search, names)):
         return DOUBTFUL
     if name == "article":
         return ARTICLE
-    return HINTED if named and _ARTICLE_HINT.search(attributes) else PLAIN
+    return HINTED if any(map(_ARTICLE_HINT.search, [*names, told.get("itemprop", "")])) else PLAIN
+
+
+def page_tags(html: str):
+    """Texts, as ``(text, None, None, None)``, and tags, as ``("", closing, name, attributes)``, in one pass.
+
+    Comments and what no reader sees are passed over. A tag that never ends
+    takes the rest of the page, as in browsers.
+    """
+    at, closers, unclosed = 0, {}, set()
+    while (start := html.find("<", at)) >= 0:
+        if start > at:
+            yield html[at:start], None, None, None
+        following = html[start + 1:start + 3]
+        letter = following.lstrip("/")[:1]
+        named = letter.isascii() and letter.isalpha()
+        if following[:1] in ("!", "?") or (following[:1] == "/" and not named):
+            comment = html.startswith("<!--", start)
+            end = html.find("-->" if comment else ">", start + 2)
+            if end < 0:
+                return
+            at = end + (3 if comment else 1)
+            continue
+        if not following:  # a tag cut off after its first character
+            return
+        if not named:
+            yield "<", None, None, None
+            at = start + 1
+            continue
+        tag = _TAG.match(html, start)
+        if not tag:
+            return
+        closing, name, attributes = tag[1], tag[2].lower(), tag[3]
+        at = tag.end()
+        if not closing and (name in _RAW or (name in _UNREAD and name not in unclosed and attributes[-1:] != "/")):
+            if name not in closers:  # only its end tag ends raw text; elsewhere the same element may start anew
+                closers[name] = re.compile(f"<({'/' if name in _RAW else '/?'}){name}(?=[\\s/>])", re.I)
+            end = closers[name].search(html, at)
+            if end and end[1]:
+                at = html.find(">", end.end()) + 1 or len(html)
+            elif name in _RAW:
+                return
+            elif not end:
+                unclosed.add(name)
+            continue
+        yield "", closing, name, attributes
+    if at < len(html):
+        yield html[at:], None, None, None
 
 
 def page_blocks(html: str) -> tuple:
     """Blocks as ``[text, link characters, container, depth]``, and containers as ``(parent, kind)``, parents first."""
     blocks, stack, holders = [], [("", 0)], [(0, PLAIN)]  # the stack has names and container numbers
-    parts, linked, in_link, at = [], 0, False, 0
+    parts, linked, in_link, open_names = [], 0, False, {}
 
     def flush():
         nonlocal linked
@@ -76,19 +128,15 @@ def page_blocks(html: str) -> tuple:
             parts.clear()
         linked = 0
 
-    for tag in _MARKUP.finditer(html):
-        if tag.start() > at:
-            parts.append(html[at:tag.start()])
-            if in_link:
-                linked += tag.start() - at
-        at = tag.end()
-        name = tag[3]
+    for text, closing, name, attributes in page_tags(html):
         if name is None:
+            parts.append(text)
+            if in_link:
+                linked += len(text)
             continue
-        name = name.lower()
         if name in _INLINE:
             if name == "a":
-                in_link = not tag[2]
+                in_link = not closing
             elif name == "br":
                 parts.append(" ")
             continue
@@ -96,16 +144,16 @@ def page_blocks(html: str) -> tuple:
         in_link = False
         if name not in _HOLDERS:
             continue
-        if not tag[2]:
-            holders.append((stack[-1][1], container_kind(name, tag[4])))
+        if not closing:
+            holders.append((stack[-1][1], container_kind(name, attributes)))
             stack.append((name, len(holders) - 1))
-        else:
-            for depth in range(len(stack) - 1, 0, -1):
-                if stack[depth][0] == name:
-                    del stack[depth:]
+            open_names[name] = open_names.get(name, 0) + 1
+        elif open_names.get(name):
+            while True:  # everything still open inside closes with it
+                left = stack.pop()[0]
+                open_names[left] -= 1
+                if left == name:
                     break
-    if at < len(html):
-        parts.append(html[at:])
     flush()
     return blocks, holders
 
@@ -153,11 +201,11 @@ def container_signs(blocks: list, holders: list) -> list:
     return signs
 
 
-def label_costs(block: list, doubt: float, support: float) -> tuple:
+def label_costs(block: list, doubt: float, support: float, base: float = 3.0) -> tuple:
     """Price of calling a block boilerplate, and of calling it content."""
     text, linked, _, _ = block
     words = text.count(" ") + 1
-    return min(words, 40) * 0.5 + support, 3.0 + 8.0 * linked / (len(text) + 1) + doubt
+    return min(words, 40) * 0.5 + support, base + 8.0 * linked / (len(text) + 1) + doubt
 
 
 def content_side(costs: list, edges: list) -> list:
@@ -206,7 +254,7 @@ def smoothness(blocks: list) -> list:
         if i:
             before = blocks[i - 1]
             apart = 0 if before[2] == block[2] else 1 + abs(before[3] - block[3])
-            edges.append((i - 1, i, 3.0 / (1 + 2 * apart)))
+            edges.append((i - 1, i, 4.0 / (1 + 2 * apart)))
         if last.get(block[2], i - 1) != i - 1:
             edges.append((last[block[2]], i, 1.0))
         last[block[2]] = i
@@ -217,7 +265,10 @@ def main_text(html: str) -> str:
     """The article's blocks in page order, joined by a space; empty where there is none."""
     blocks, holders = page_blocks(html)
     signs = container_signs(blocks, holders)
-    kept = content_side([label_costs(b, *signs[b[2]]) for b in blocks], smoothness(blocks))
+    # On a page of few words, short blocks are all there is to read.
+    words = sum(max(b[0].count(" ") + 1 - b[1] / 4, 0) for b in blocks if signs[b[2]][0] < 10)
+    base = 3.0 * min(words / 40, 1)
+    kept = content_side([label_costs(b, *signs[b[2]], base) for b in blocks], smoothness(blocks))
     return " ".join(b[0] for b, keep in zip(blocks, kept) if keep)
 
 

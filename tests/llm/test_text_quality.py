@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 from collections import Counter
 from datetime import datetime
 
@@ -51,6 +52,32 @@ def test_layout_wrappers_and_page_wide_forms_keep_their_text():
     assert main_text(f"<article><p>{PARAGRAPH}</p><p>{PARAGRAPH}</p></article>{related}") == f"{PARAGRAPH} {PARAGRAPH}"
 
 
+def test_odd_but_readable_markup_keeps_its_text():
+    pages = {
+        "no end of head": f"<html><head><title>T</title><meta charset=utf-8><body><p>{PARAGRAPH}</p>",
+        "no head at all": f"<title>T</title><link rel=x><p>{PARAGRAPH}</p>",
+        "self-closed drawing": f'<body><svg class="i"/><p>{PARAGRAPH}</p>',
+        "drawing": f'<body><p><svg class="i"><title>Icon</title><text>x</text></svg>{PARAGRAPH}</p>',
+        "object": f"<body><object data=x><p>{PARAGRAPH}</p></object>",
+        "quote in a plain value": f"<body><img alt=Joe's><p>{PARAGRAPH}</p><img alt=Ann's>",
+        "stray quote": f'<body><p class="a"">{PARAGRAPH}</p>',
+        "broken end tags": f"<body></ p><p>{PARAGRAPH}</p></3><button>Go</button><p",
+        "comments": f'<body><p>{PARAGRAPH}</p><div id="disqus_thread"><p>{PARAGRAPH}</p><p>{PARAGRAPH}</p></div>',
+    }
+    for name, page in pages.items():
+        assert main_text(page) == PARAGRAPH, name
+    assert main_text(f"<body><button>Go<p>{PARAGRAPH}</p><p>1 < 2 isn't {PARAGRAPH}</p>") == f"Go {PARAGRAPH} 1 < 2 isn't {PARAGRAPH}"
+    assert main_text("<body><h1>The News</h1><p>We have moved to Berlin.</p>") == "The News We have moved to Berlin."
+    assert main_text(f"<body><h1>The News</h1><p>By Ann Lee</p><p>{PARAGRAPH}</p>") == f"The News By Ann Lee {PARAGRAPH}"
+
+
+def test_malformed_pages_take_time_in_proportion_to_their_length():
+    start = time.time()
+    for part in ("<script ", "<button>", "<svg>", "<div class=class=", '="', "<!--", "<title>", "</div><div>", "<button></butto"):
+        main_text(part * (200_000 // len(part)))
+    assert time.time() - start < 10
+
+
 def test_cut_is_the_cheapest_labelling():
     for seed in range(60):
         rng = random.Random(seed)
