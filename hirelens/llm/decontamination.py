@@ -3,8 +3,9 @@
 The training documents of each Arrow batch form a shard. The shard's suffixes
 (a document's words from any word on) are sorted by their first words, and
 every window of a benchmark text is looked up in that order by binary search,
-which yields all places where it occurs. Windows that continue each other on
-both sides join into the longest verbatim match. A suffix is left out of the
+which yields all places where it occurs. Only places where the word before
+differs begin a match; from there it is followed to its end, the longest
+verbatim match. So repeated words cost one row a match, not one a window. A suffix is left out of the
 array only if its first words cannot start any window, because two of them
 never stand side by side in the benchmark.
 
@@ -28,6 +29,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])  # executors need no
 MATCH = "array<struct<item_id:string,item_word:int,word:int,n_words:int>>"
 #: Words in one shard's suffix array, about.
 SHARD_WORDS = 1 << 20
+#: Matches followed to their end at once.
+MATCHES_AT_ONCE = 1 << 18
 # Lower-cases A-Z and turns every ASCII character but letters and digits into a space.
 _PLAIN = bytes(c if c > 127 or chr(c).isalnum() else 32 for c in range(256)).lower()
 
@@ -45,20 +48,25 @@ class Windows:
     width: int
     by_length: dict  # words in a window -> (windows as rows of word numbers, item number, word in the item)
     item_ids: list
+    body: np.ndarray  # the word numbers of all items, with a 0 behind each
+    begins: np.ndarray  # where each item begins there
 
     @classmethod
     def of(cls, items: list, width: int) -> "Windows":
-        vocabulary, pairs, found = {}, set(), {}
+        vocabulary, pairs, found, bodies = {}, set(), {}, []
         for number, (_, text) in enumerate(items):
             ids = [vocabulary.setdefault(w, len(vocabulary) + 1) for w in plain_words((text or "").encode())]
             pairs.update(zip(ids, ids[1:]))
+            bodies.append([*ids, 0])
             n = min(width, len(ids))
             for at in range(len(ids) - n + 1 if n else 0):
                 found.setdefault(n, []).append((tuple(ids[at:at + n]), number, at))
         by_length = {n: (np.array([f[0] for f in rows], np.int64), np.array([f[1] for f in rows]), np.array([f[2] for f in rows]))
                      for n, rows in found.items()}
         codes = np.sort(np.array([a << 32 | b for a, b in pairs], np.int64))
-        return cls(vocabulary, codes, width, by_length, [i for i, _ in items])
+        begins = np.cumsum([0, *map(len, bodies)])
+        return cls(vocabulary, codes, width, by_length, [i for i, _ in items],
+                   np.fromiter((w for body in bodies for w in body), np.int64, begins[-1]), begins)
 
 
 def _in_sorted(values: np.ndarray, among: np.ndarray) -> np.ndarray:
@@ -73,7 +81,8 @@ def _as_keys(rows: np.ndarray) -> np.ndarray:
 
 
 def _suffix_array(words: np.ndarray, windows: Windows) -> tuple[np.ndarray, np.ndarray]:
-    """Starts of the suffixes that can begin a window, in the order of their first words, and those words as keys."""
+    """Starts of the suffixes that can begin a window, in the order of their first words and then of
+    the word before them, with all these words as keys."""
     width = windows.width
     padded = np.concatenate((words, np.zeros(width, np.int64)))
     linked = _in_sorted(padded[:-1] << 32 | padded[1:], windows.pairs)
@@ -84,52 +93,66 @@ def _suffix_array(words: np.ndarray, windows: Windows) -> tuple[np.ndarray, np.n
         if n < width:
             starts |= (run >= n) & np.isin(words, rows[:, 0])
     starts = np.flatnonzero(starts)
-    keys = _as_keys(padded[starts[:, None] + np.arange(width)]) if len(starts) else np.empty(0, f"S{4 * width}")
+    if not len(starts):
+        return starts, np.empty(0, f"S{4 * width + 4}")
+    before = np.where(starts > 0, padded[starts - 1], 0)
+    keys = _as_keys(np.column_stack([padded[starts[:, None] + np.arange(width)], before]))
     order = np.argsort(keys, kind="stable")
     return starts[order], keys[order]
 
 
+def _match_lengths(left: np.ndarray, at: np.ndarray, right: np.ndarray, place: np.ndarray, step: int = 16) -> np.ndarray:
+    """Equal words from ``at`` in ``left`` and ``place`` in ``right`` on; a 0 equals nothing."""
+    left, right = (np.concatenate((x, np.zeros(step, np.int64))) for x in (left, right))
+    lengths, going, ahead = np.zeros(len(at), np.int64), np.arange(len(at)), np.arange(step)
+    while len(going):
+        a, b = ((x + lengths)[going][:, None] + ahead for x in (at, place))
+        equal = (left[a] == right[b]) & (left[a] > 0)
+        whole = equal.all(axis=1)
+        lengths[going] += np.where(whole, step, equal.argmin(axis=1))
+        going = going[whole]
+    return lengths
+
+
 def search_shard(words: np.ndarray, windows: Windows) -> list[np.ndarray]:
     """Longest matches in ``words`` (0 for words outside the benchmark and between documents).
 
     Returns arrays of item number, word in the item, word in the shard and length.
     """
     starts, keys = _suffix_array(words, windows)
-    found = []
+    found = [[np.empty(0, np.int64)] for _ in range(4)]
     for n, (rows, item, at) in windows.by_length.items():
-        fill = lambda value: _as_keys(np.pad(rows, ((0, 0), (0, windows.width - n)), constant_values=value))
-        low = np.searchsorted(keys, fill(0), "left")
-        high = np.searchsorted(keys, fill((1 << 32) - 1), "right")
-        hits = high - low
-        which = np.repeat(np.arange(len(rows)), hits)
-        place = starts[np.arange(hits.sum()) - np.repeat(np.cumsum(hits) - hits, hits) + np.repeat(low, hits)]
-        found.append((item[which], at[which], place, np.full(len(which), n)))
-    if not found:
-        return [np.empty(0, np.int64)] * 4
-    item, at, place, n = map(np.concatenate, zip(*found))
-    # Windows one word further in both texts belong to the same match.
-    order = np.lexsort((place, place - at, item))
-    item, at, place, n = item[order], at[order], place[order], n[order]
-    first = np.ones(len(item), bool)
-    first[1:] = (np.diff(item) != 0) | (np.diff(place - at) != 0) | (np.diff(place) != 1)
-    heads = np.flatnonzero(first)
-    lengths = np.diff(np.append(heads, len(item))) - 1 + n[heads] if len(heads) else heads
-    return [item[heads], at[heads], place[heads], lengths]
+        before = np.where(at > 0, windows.body[windows.begins[item] + at - 1], 0)
+        sought = lambda value, last: _as_keys(np.column_stack([np.pad(rows, ((0, 0), (0, windows.width - n)), constant_values=value), last]))
+        most = np.full(len(rows), (1 << 32) - 1)
+        low, high = np.searchsorted(keys, sought(0, 0 * most), "left"), np.searchsorted(keys, sought(most[0], most), "right")
+        # Places with the same word before them continue a match that began earlier; an item's first word begins one anywhere.
+        same = [np.where(at > 0, np.searchsorted(keys, sought(0, before), side), low) for side in ("left", "right")]
+        for first, last in ((low, same[0]), (same[1], high)):
+            hits = last - first
+            which = np.repeat(np.arange(len(rows)), hits)
+            place = starts[np.arange(hits.sum()) - np.repeat(np.cumsum(hits) - hits, hits) + np.repeat(first, hits)]
+            lengths = [_match_lengths(windows.body, windows.begins[item[w]] + at[w], words, p) for w, p in (
+                (which[i:i + MATCHES_AT_ONCE], place[i:i + MATCHES_AT_ONCE]) for i in range(0, len(which), MATCHES_AT_ONCE))]
+            for column, values in zip(found, (item[which], at[which], place, np.concatenate(lengths or [which]))):
+                column.append(values)
+    return [np.concatenate(column) for column in found]
 
 
 def _search(texts: pa.Array, windows: Windows) -> pa.Array:
     counts, matches, shard, ends = [], [], [], []
+    items = pa.array(windows.item_ids, pa.string())
 
     def close():
         words = np.concatenate(shard) if shard else np.empty(0, np.int64)
         item, at, place, n = search_shard(words, windows)
-        doc = np.searchsorted(ends, place, "right")
-        begins = np.concatenate(([0], ends))
-        here = [[] for _ in ends]
-        for i in np.lexsort((item, place)).tolist():
-            here[doc[i]].append({"item_id": windows.item_ids[item[i]], "item_word": int(at[i]),
-                                 "word": int(place[i] - begins[doc[i]]), "n_words": int(n[i])})
-        matches.extend(here)
+        order = np.lexsort((item, place))
+        item, at, place, n = item[order], at[order], place[order], n[order]
+        begins = np.concatenate(([0], ends)).astype(np.int64)
+        listed = pa.StructArray.from_arrays(
+            [items.take(pa.array(item)), *(pa.array(x, pa.int32()) for x in (at, place - begins[np.searchsorted(begins, place, "right") - 1], n))],
+            ["item_id", "item_word", "word", "n_words"])
+        matches.append(pa.ListArray.from_arrays(pa.array(np.searchsorted(place, begins), pa.int32()), listed))
         shard.clear()
         ends.clear()
 
@@ -142,10 +165,7 @@ def _search(texts: pa.Array, windows: Windows) -> pa.Array:
         if ends[-1] > SHARD_WORDS:
             close()
     close()
-    return pa.StructArray.from_arrays(
-        [pa.array(counts, pa.int64()),
-         pa.array(matches, pa.list_(pa.struct([("item_id", pa.string()), ("item_word", pa.int32()), ("word", pa.int32()), ("n_words", pa.int32())])))],
-        ["n_words", "matches"])
+    return pa.StructArray.from_arrays([pa.array(counts, pa.int64()), pa.concat_arrays(matches)], ["n_words", "matches"])
 
 
 def _blocks(benchmark: DataFrame, item_id: str, text: str, block_bytes: int):
@@ -193,5 +213,6 @@ def words_hit(matches: str = "matches") -> Column:
 
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, width: int = 10) -> DataFrame:
-    """``docs`` without the documents that hold any window of a benchmark item."""
-    return benchmark_matches(docs, benchmark, width).where(F.size("matches") == 0).select(*docs.columns)
+    """``docs`` without the documents that hold any window of a benchmark item; all its columns stay as they are."""
+    searched = benchmark_matches(docs.select("text", F.struct("*").alias("row")), benchmark, width)
+    return searched.where(F.size("matches") == 0).select("row.*")

@@ -1,9 +1,11 @@
 """Repeated passages, SimHash groups and benchmark matches against brute force."""
 
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
@@ -161,6 +163,30 @@ def test_benchmark_matches(spark, block_bytes):
     assert [(m["item_word"], m["word"]) for m in whole] == [(0, 1)]
 
 
+def test_repeated_words_and_shared_phrases():
+    """Each longest match comes once, and a million equal words stay small."""
+    phrase = " ".join(f"w{i}" for i in range(12))
+    items = [("a", "la " * 40), ("b", "x y " * 12), *((f"p{i}", f"i{i} {phrase} j{i}") for i in range(50))]
+    windows = decontamination.Windows.of(items, 10)
+    texts = ["la " * 25, "z " + "la " * 60, "x y " * 8 + "y " * 3, f"{phrase} q {phrase}", ""]
+    words = [decontamination.plain_words(t.encode()) for t in texts]
+    for text, found in zip(words, decontamination._search(pa.array(texts), windows).field("matches").to_pylist()):
+        want = set()
+        for item, body in items:
+            body = decontamination.plain_words(body.encode())
+            for a in range(len(body)):
+                for p in range(len(text)):
+                    if (a == 0 or p == 0 or body[a - 1] != text[p - 1]) and body[a] == text[p]:
+                        n = next((k for k in range(len(body)) if a + k == len(body) or p + k == len(text) or body[a + k] != text[p + k]), len(body))
+                        if n >= 10:
+                            want.add((item, a, p, n))
+        assert len(found) == len(want) and {tuple(m.values()) for m in found} == want
+    tracemalloc.start()
+    found = decontamination._search(pa.array(["la " * 1_000_000]), decontamination.Windows.of([("a", "la " * 800)], 10))
+    assert len(found[0]["matches"]) == 1_000_000 - 9 + 790 and tracemalloc.get_traced_memory()[1] < 1 << 30
+    tracemalloc.stop()
+
+
 def test_removal_of_contaminated_documents(spark):
     df = spark.createDataFrame(documents(), SCHEMA)
     bench = spark.createDataFrame([(1, documents()[3][1])], "item_id long, text string")
