@@ -15,7 +15,7 @@ and the matches themselves add up to every match's position.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hirelens.llm.texts import whole_text
+from hirelens.llm.texts import in_parts, once, running_sum, whole_text
 from hirelens.plans.storage import materialize
 
 #: Kind: (pattern, group whose length counts, least length). A shorter match is dropped.
@@ -42,21 +42,23 @@ def _spans(text: Column, kind: str, pattern: str, group: int = 0, least: int = 0
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     judged = F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) if group else found
     between = F.split(text, pattern, -1)
-    lengths = F.zip_with(F.slice(between, 1, F.size(found)), F.arrays_zip(found.alias("m"), judged.alias("j")),
-                         lambda gap, m: F.struct(F.length(gap).alias("gap"), F.length(m["m"]).alias("n"),
-                                                 F.length(m["j"]).alias("judged")))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("spans"))
-
-    def add(state, x):
-        begin = state["at"] + x["gap"]
-        span = F.struct(begin.alias("start"), F.lit(KINDS.index(kind)).alias("kind"), (begin + x["n"]).alias("stop"))
-        kept = F.when(x["judged"] >= least, F.concat(state["spans"], F.array(span))).otherwise(state["spans"])
-        return F.struct((begin + x["n"]).alias("at"), kept.alias("spans"))
-
-    spans = F.aggregate(lengths, start, add, lambda state: state["spans"])
+    # What stands between two matches and the match after it, one after another, make up the text.
+    steps = F.zip_with(F.slice(between, 1, F.size(found)), found, lambda gap, m: F.length(gap) + F.length(m))
+    ends = F.arrays_zip(running_sum(steps).alias("stop"), found.alias("m"), judged.alias("j"))
+    spans = F.transform(F.filter(ends, lambda x: F.length(x["j"]) >= least), lambda x: F.struct(
+        (x["stop"] - F.length(x["m"])).alias("start"), F.lit(KINDS.index(kind)).alias("kind"), x["stop"].alias("stop")))
     return F.when(text.rlike(pattern), spans).otherwise(F.array().cast(f"array<{SPAN}>"))
 
 
+def _apart(spans: Column, others: Column) -> Column:
+    """Those of ``spans`` that overlap none of ``others``, which are sorted; whole parts of these are passed over at once."""
+    meet = lambda a, b: (a["start"] < b["stop"]) & (b["start"] < a["stop"])
+    bounded = F.transform(in_parts(others), lambda p: F.struct(
+        F.array_min(p["start"]).alias("start"), F.array_max(p["stop"]).alias("stop"), p.alias("held")))
+    return once(bounded, lambda parts: F.filter(spans, lambda s: ~F.exists(
+        parts, lambda p: F.coalesce(meet(s, p), F.lit(False)) & F.exists(p["held"], lambda o: meet(s, o)))))
+
+
 def find_credentials(docs: DataFrame, scope: int = 200, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``doc_id, base, linked`` for every document: two arrays of ``struct<start, kind, stop>``.
 
@@ -71,7 +73,7 @@ def find_credentials(docs: DataFrame, scope: int = 200, doc_id: str = "doc_id",
     weak = F.concat(*[_spans(body, kind, pattern) for kind, (pattern, _) in WEAK.items()])
     scanned = docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(body).alias("text_key"),
                           base.alias("base"), weak.alias("weak"))
-    fresh = F.filter("weak", lambda w: ~F.exists("base", lambda b: (b["start"] < w["stop"]) & (w["start"] < b["stop"])))
+    fresh = F.when(F.size("weak") > 0, _apart(F.col("weak"), F.col("base"))).otherwise(F.col("weak"))
     scanned = materialize(scanned.withColumn("weak", fresh), "credential-parts")
 
     kinds = F.array(*[F.lit(ROLE.get(k, k)) for k in KINDS])

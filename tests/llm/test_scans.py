@@ -1,6 +1,7 @@
 """Credential and licence scans against plain Python versions."""
 
 import re
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -40,6 +41,14 @@ def test_base_finds_match_plain_search(spark):
         assert [tuple(s) for s in got[i]["base"]] == base_spans(text or ""), text
 
 
+def test_a_text_full_of_finds_takes_seconds(spark):
+    text = " ".join(f"token={i:06d}" for i in range(200_000))
+    start = time.time()
+    found = scan(spark, [text, f"user=ann{KEY[4:]} " * 20_000])
+    assert time.time() - start < 60
+    assert [tuple(s) for s in found[0]["base"]] == base_spans(text)
+
+
 def test_weak_parts_count_only_together(spark):
     loose = "kJ8vQz3LmN0pR5tX7wYb2cD4eF6gH9iA1sU"
     got = scan(spark, [f"client_id = web-17 and {loose}", "client_id = web-17 alone", f"{loose} alone",
