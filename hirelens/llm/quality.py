@@ -9,6 +9,7 @@ there; what it covers is then set aside and the next rule is grown. The list
 becomes one Spark conditional expression, readable and free of model files.
 """
 
+import math
 import sys
 from collections import Counter
 from dataclasses import dataclass
@@ -93,12 +94,16 @@ def _all_hold(rule, values: np.ndarray) -> np.ndarray:
     return np.logical_and.reduce([np.ones(len(values), bool), *(c.holds(values) for c in rule)])
 
 
-def _grow(values: np.ndarray, low: np.ndarray, longest: int) -> list:
-    """Adds the condition with the highest information gain until only low quality is covered."""
+#: Bits that state one condition: its feature, its threshold among 64 and its direction.
+CONDITION_BITS = math.log2(len(FEATURES) * 64 * 2)
+
+
+def _grow(values: np.ndarray, low: np.ndarray) -> list:
+    """Adds the condition with the highest information gain as long as it tells more than stating it costs."""
     rule, inside = [], np.ones(len(low), bool)
-    while len(rule) < longest and (~low[inside]).any():
+    while (~low[inside]).any():
         p0, n0 = low[inside].sum(), inside.sum()
-        best = (0.0, None)
+        best = (CONDITION_BITS, None)
         for j, feature in enumerate(FEATURES):
             column = values[inside, j]
             for threshold in np.unique(np.quantile(column, np.linspace(0, 1, 65))):
@@ -121,19 +126,26 @@ def _precision(rule, values, low) -> tuple:
     return ((low[held].sum() + 1) / (held.sum() + 2) if held.any() else 0.0), int(held.sum())
 
 
-def learn_rules(values: np.ndarray, low: np.ndarray, precision: float = 0.95, most_rules: int = 12, longest: int = 4) -> list:
-    """Ordered rules (lists of conditions) that cover low quality; rows of ``values`` follow ``FEATURES``."""
-    rules = []
+def learn_rules(values: np.ndarray, low: np.ndarray, precision: float = 0.95) -> list:
+    """Ordered rules (lists of conditions) that cover low quality; rows of ``values`` follow ``FEATURES``.
+
+    Labels may be wrong. The purest rule so far shows how pure a rule can be,
+    and others must come within ``precision`` of it; none counts that is nearer
+    to the share of low quality in all labels than to certainty. What a rule
+    covers is set aside, whether it is kept or not, until no condition is left
+    that tells more than it costs.
+    """
+    rules, base, purest = [], low.mean() if len(low) else 0.0, 0.0
     grow = np.arange(len(low)) % 3 > 0
-    while len(rules) < most_rules and low[grow].any():
-        rule = _grow(values[grow], low[grow], longest)
+    while rule := _grow(values[grow], low[grow]):
         held_out = values[~grow], low[~grow]
         while len(rule) > 1 and _precision(rule[:-1], *held_out)[0] >= _precision(rule, *held_out)[0]:
             rule = rule[:-1]
         share, covered = _precision(rule, *held_out)
-        if not rule or covered == 0 or share < min(precision, (covered + 1) / (covered + 2)):
-            break
-        rules.append(rule)
+        doubt = 2 * math.sqrt(share * (1 - share) / max(covered, 1))  # what chance may add or take away
+        purest = max(purest, share - doubt)
+        if covered and share >= min(precision * purest, (covered + 1) / (covered + 2)) and share > (1 + base) / 2:
+            rules.append(rule)
         left = ~_all_hold(rule, values)
         values, low, grow = values[left], low[left], grow[left]
     return rules
@@ -149,8 +161,9 @@ def fit_rules(docs: DataFrame, labels: DataFrame, most_labels: int = 20_000, doc
     known = labels.where(F.col("quality").isNotNull() & F.col(doc_id).isNotNull()).select(F.col(doc_id).alias("_id"), "quality")
     picked = known.orderBy(F.xxhash64("_id"), "quality").limit(most_labels)
     # The broadcast side has two numbers for each of at most most_labels rows.
-    rows = docs.join(F.broadcast(picked), F.col(doc_id) == F.col("_id")).select(
-        "quality", F.xxhash64("_id").alias("_order"), counts_column(text).alias("c"))
+    texts = docs.select(F.col(doc_id).alias("_doc"), F.col(text).alias("_text"))
+    rows = texts.join(F.broadcast(picked), F.col("_doc") == F.col("_id")).select(
+        "quality", F.xxhash64("_id").alias("_order"), counts_column("_text").alias("c"))
     rows = rows.where(~base_failed("c")).select("quality", "_order", "c.*").toArrow()
     if not rows.num_rows:
         return []
@@ -190,5 +203,5 @@ def judge_quality(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", te
 
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` without the documents that the rules reject."""
-    return judge_quality(docs, labels).where("kept").select(*docs.columns)
+    """``docs`` without the documents that the rules reject; all its columns stay as they are."""
+    return judge_quality(docs.select("doc_id", "text", F.struct("*").alias("row")), labels).where("kept").select("row.*")

@@ -6,7 +6,10 @@ import time
 from collections import Counter
 from datetime import datetime
 
-from hirelens.llm import quality
+import numpy as np
+import pytest
+
+from hirelens.llm import decontamination, quality, simhash
 from hirelens.llm.main_text import content_side, main_text, main_text_column
 from hirelens.llm.url_lists import judge_captures
 from tests.llm.rows import sentence
@@ -141,3 +144,42 @@ def test_captures_are_judged_by_the_lists_of_their_day(spark):
     got = judge_captures(spark.createDataFrame([c[:3] + ("own",) for c in captures], "page_id long, url string, fetched_at timestamp, host string"),
                          spark.createDataFrame(entries, "list string, pattern string, action string, dated timestamp"))
     assert sorted((r["page_id"], r["lists"], r["blocked"]) for r in got.collect()) == sorted((c[0], c[3], bool(c[3])) for c in captures)
+
+
+def planted(count, kinds, wrong, seed):
+    """Made-up feature rows, where 3 in 10 are of low quality in one of several ways, and labels with some wrong ones."""
+    rng = np.random.default_rng(seed)
+    values = rng.normal(0.4, 0.08, (count, len(quality.FEATURES)))
+    low = rng.random(count) < 0.3
+    for i in np.flatnonzero(low):
+        kind = rng.integers(kinds)
+        values[i, kind % values.shape[1]] = (0.85 if kind < values.shape[1] else 0.02) + rng.normal(0, 0.03)
+    return values, low, low ^ (rng.random(count) < wrong)
+
+
+@pytest.mark.parametrize("kinds,wrong", [(1, 0.1), (3, 0.1), (8, 0.1), (16, 0.0), (16, 0.05)])
+def test_rules_survive_wrong_labels_and_many_kinds_of_low_quality(kinds, wrong):
+    values, _, labels = planted(6000, kinds, wrong, 1)
+    rules = quality.learn_rules(values, labels)
+    values, low, _ = planted(6000, kinds, 0, 2)
+    rejected = np.logical_or.reduce([quality._all_hold(rule, values) for rule in rules])
+    assert rejected[low].mean() >= 0.8 and 1 - rejected[~low].mean() >= 0.95
+
+
+def test_labels_that_say_nothing_give_no_rules():
+    values, _, _ = planted(3000, 1, 0, 1)
+    assert quality.learn_rules(values, np.random.default_rng(3).random(3000) < 0.3) == []
+    assert quality.learn_rules(values, np.zeros(3000, bool)) == quality.learn_rules(values[:0], np.zeros(0, bool)) == []
+
+
+def test_filters_leave_the_columns_of_documents_alone(spark):
+    names = ["quality", "kept", "counts", "base_failed", "n_words", "matches", "size", "row"]
+    text = " ".join(f"{w}{i}" for i, w in enumerate(sentence(random.Random(1), 40).split()))
+    rows = [(i, f"{text} {i}", "a", *(f"{n} {i}" for n in names)) for i in range(8)] + [(9, None, *["x"] * (len(names) + 1))]
+    docs = spark.createDataFrame(rows, ["doc_id", "text", "source", *names])
+    labels = spark.createDataFrame([(i, i % 2, 0) for i in range(8)], "doc_id long, quality int, toxic int")
+    bench = spark.createDataFrame([("b", "x " * 12)], "item_id string, text string")
+    assert sorted(map(tuple, quality.keep_good(docs, labels).collect())) == rows[:8]
+    assert sorted(map(tuple, decontamination.remove_contaminated(docs, bench).collect())) == rows
+    kept = simhash.drop_near_duplicates(docs, width=4, max_distance=0)
+    assert kept.columns == docs.columns and set(map(tuple, kept.collect())) <= set(rows)
