@@ -21,8 +21,9 @@ from hirelens.plans.storage import materialize
 #: Kind: (pattern, group whose length counts, least length). A shorter match is dropped.
 BASE = {
     "assign": (r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
-    "access": (r"AKIA[A-Z0-9]+", 0, 20),
-    "hex": (r"[0-9a-f]+", 0, 24),
+    # A run shorter than asked holds no longer one, so the patterns ask for the length themselves.
+    "access": (r"AKIA[A-Z0-9]{16,}", 0, 0),
+    "hex": (r"[0-9a-f]{24,}", 0, 0),
 }
 #: Weak candidates and what each needs nearby.
 WEAK = {
