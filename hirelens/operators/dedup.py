@@ -3,17 +3,22 @@
 "First" is the smallest ``line_no`` (feed order). Both passes run on a narrow
 projection of key columns as ``min(line_no)``, which Spark aggregates before
 the shuffle, so a hot key (one employer, or the group of null ids) costs one
-row per task. Whole rows meet the kept line numbers once; rows of one line
-number are copies of the same line, of which one stays. Nothing depends on how
-the input is stored or partitioned.
+row per task. Few lines are dropped and few are delivered twice, so whole rows
+only meet the numbers of these; all others pass without a shuffle. Nothing
+depends on how the input is stored or partitioned.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hirelens.plans.parallelism import is_spread
+from hirelens.plans.storage import materialize
+
 ORDER_COLUMN = "line_no"
 ID_KEY = ("job_id",)
 CONTENT_KEY = ("title", "company", "location", "date_posted")
+#: Numbers of dropped and repeated lines that are sent to every task; more of them are joined by a shuffle.
+MAX_BROADCAST_LINES = 1_000_000
 
 
 def first_lines(keys: DataFrame, key_cols, order_col: str = ORDER_COLUMN) -> DataFrame:
@@ -22,8 +27,17 @@ def first_lines(keys: DataFrame, key_cols, order_col: str = ORDER_COLUMN) -> Dat
 
 
 def keep_lines(raw: DataFrame, kept: DataFrame, order_col: str = ORDER_COLUMN) -> DataFrame:
-    """Rows of the kept line numbers, each line once."""
-    return raw.join(kept.select(order_col), order_col, "left_semi").dropDuplicates([order_col]).select(*raw.columns)
+    """Rows of the kept line numbers, each line once (rows of one number are copies of the same line)."""
+    if not is_spread(raw):  # then the rows must be dealt out over the cluster anyway
+        return raw.join(kept.select(order_col), order_col, "left_semi").dropDuplicates([order_col]).select(*raw.columns)
+    kept = kept.select(order_col, F.lit(True).alias("_stays"))
+    apart = raw.groupBy(order_col).agg(F.count(F.lit(1)).alias("_times")).join(kept, order_col, "left")
+    apart = materialize(apart.where("_stays IS NULL OR _times > 1").drop("_times"), "lines-apart")
+    if apart.limit(MAX_BROADCAST_LINES + 1).count() <= MAX_BROADCAST_LINES:
+        apart = F.broadcast(apart)
+    plain = raw.join(apart, order_col, "left_anti")
+    repeated = raw.join(apart.where("_stays"), order_col, "left_semi").dropDuplicates([order_col])
+    return plain.unionByName(repeated).select(*raw.columns)
 
 
 def dedup_postings(raw: DataFrame, id_key=ID_KEY, content_key=CONTENT_KEY,

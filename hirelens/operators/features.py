@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from hirelens import rules
 from hirelens.functions.numeric import round_half_even
+from hirelens.plans.storage import materialize
 
 # Per-role aggregates with up to this many rows are broadcast to the join.
 MAX_BROADCAST_GROUPS = 100000
@@ -53,9 +54,10 @@ def role_medians(df: DataFrame, role_col: str = "role_category", value_col: str
 
 def attach_small(df: DataFrame, small: DataFrame, on: str, how: str = "left",
                  max_rows: int = MAX_BROADCAST_GROUPS) -> DataFrame:
-    """Join a per-group aggregate back to rows. The aggregate is broadcast
-    only when its row count is within ``max_rows``; otherwise a shuffle join
-    is used and adaptive execution splits skewed keys."""
+    """Join a per-group aggregate back to rows. The aggregate is computed once
+    and broadcast only when its row count is within ``max_rows``; otherwise a
+    shuffle join is used and adaptive execution splits skewed keys."""
+    small = materialize(small, "group-values")
     n = small.limit(max_rows + 1).count()
     if n <= max_rows:
         small = F.broadcast(small)

@@ -13,8 +13,9 @@ def target_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.sparkContext.defaultParallelism)
 
 
+def is_spread(df: DataFrame) -> bool:
+    return df.rdd.getNumPartitions() >= target_partitions(df)
+
+
 def spread(df: DataFrame, *keys) -> DataFrame:
-    n = target_partitions(df)
-    if df.rdd.getNumPartitions() >= n:
-        return df
-    return df.repartition(n, *keys)
+    return df if is_spread(df) else df.repartition(target_partitions(df), *keys)

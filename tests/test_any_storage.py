@@ -63,3 +63,18 @@ def test_long_chains_are_one_component(spark):
 def test_bare_less_than_sign_stays_in_the_text():
     card = '<div class="jobCard"><h2 class="title"> Dev < 5 yrs </h2></div>'
     assert cards_from_html(card)[0][1] == "Dev < 5 yrs"
+
+
+def test_lines_that_stay_pass_without_a_shuffle(spark, small_dir, scratch):
+    """Over many files, whole rows only meet the numbers of dropped and repeated lines."""
+    tables.raw_postings(spark, small_dir).repartition(32).write.parquet(f"{scratch}/many-files")
+    spark.conf.set("spark.sql.files.openCostInBytes", "128MB")  # one file a task
+    try:
+        raw = spark.read.parquet(f"{scratch}/many-files")
+        got = dedup.dedup_postings(raw)
+        plan = got._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan and plan.count("Exchange hashpartitioning") == 1  # of repeated lines
+        want = dedup.dedup_postings(tables.raw_postings(spark, small_dir))
+        assert sorted(map(repr, got.collect())) == sorted(map(repr, want.collect()))
+    finally:
+        spark.conf.unset("spark.sql.files.openCostInBytes")
