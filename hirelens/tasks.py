@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from hirelens import rules
 from hirelens.functions import skills as skill_fns
 from hirelens.operators import (approx, audit, cards, cleaning, coverage, dedup, demand, drivers, features, groups, history,
-                                insights, learn, market, pay, similarity, validation)
+                                insights, learn, market, pay, reposts, similarity, skill_sets, validation)
 from hirelens.operators.skills_table import explode_skills
 from hirelens.plans import editions, incremental, reports, run
 from hirelens.plans.clean import CleanResult, clean_postings
@@ -20,6 +20,7 @@ from hirelens.plans.storage import CheckpointDirUnset, materialize, new_table_pa
 from hirelens.schemas import PAIRS_SCHEMA, RAW_SCHEMA
 from hirelens.sources import export, pages, tables
 from hirelens.streaming import aggregates as streaming_aggregates
+from hirelens.streaming import bursts as streaming_bursts
 from hirelens.streaming import cards as streaming_cards
 from hirelens.streaming import postings as streaming_postings
 
@@ -294,6 +295,18 @@ def posting_seasonality(spark: SparkSession, base_dir: str) -> DataFrame:
     return demand.posting_seasonality(cleaned(spark, base_dir).jobs)
 
 
+def skill_bundles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return skill_sets.skill_bundles(cleaned(spark, base_dir).jobs)
+
+
+def related_skills(spark: SparkSession, base_dir: str) -> DataFrame:
+    return skill_sets.related_skills(cleaned(spark, base_dir).jobs)
+
+
+def reposts_under_new_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reposts.reposts_under_new_ids(_normalized(spark, base_dir))
+
+
 # Job cards from stored result pages --------------------------------------------
 
 def extract_job_cards(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -416,6 +429,11 @@ def stream_job_cards(spark: SparkSession, base_dir: str, store: str = None) -> D
                                             store or _scratch(spark, "card-stream"))
 
 
+def stream_hiring_bursts(spark: SparkSession, base_dir: str, store: str = None) -> DataFrame:
+    return streaming_bursts.stream_hiring_bursts(spark, tables.table_path(base_dir, "raw_postings"),
+                                                 store or _scratch(spark, "burst-stream"))
+
+
 # Approximate summaries, grouping, similarity and learned jobs ------------------
 
 def approx_salary_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -426,6 +444,11 @@ def approx_distinct_employers_per_skill(spark: SparkSession, base_dir: str) -> D
     return approx.approx_distinct_employers_per_skill(cleaned(spark, base_dir).jobs)
 
 
+def employer_reach_by_period(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Employers that asked for each skill in any period; the weekly summaries are written once and answer all periods."""
+    return approx.employer_reach_by_period(materialize(approx.weekly_employers(cleaned(spark, base_dir).jobs), "weekly-employers"))
+
+
 def approx_top_skills(spark: SparkSession, base_dir: str) -> DataFrame:
     return approx.approx_top_skills(cleaned(spark, base_dir).jobs)
 
