@@ -1,6 +1,6 @@
 """Data-quality audits of a cleaning run."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirelens import rules
@@ -9,7 +9,7 @@ from hirelens.functions.text import title_case
 from hirelens.functions.numeric import round_half_even
 from hirelens.functions.salary import annualize
 from hirelens.functions.text import clean_text
-from hirelens.operators import dedup
+from hirelens.operators import cleaning, dedup
 
 
 def _pct_removed(before, after):
@@ -141,3 +141,29 @@ __all__ = [
 def quarantine_reason_counts(quarantine: DataFrame) -> DataFrame:
     """How many deduplicated lines each validation rule set aside."""
     return quarantine.groupBy("reason").agg(F.count(F.lit(1)).alias("lines"))
+
+
+#: Fields whose loss a broken collector would show first.
+WATCHED_FIELDS = ("title", "company", "role_category", "date_posted", "salary_midpoint", "skills")
+
+
+def collection_run_health(raw: DataFrame, skill_rules) -> DataFrame:
+    """``scraped_at, source, field, lines, usable, expected_share, score`` for each collection run and job board.
+
+    ``usable`` counts the lines whose field still holds something after
+    cleaning. The share expected of a run is that of the board's earlier runs,
+    drawn a little towards a half while these are few; ``score`` says how many
+    standard deviations the run is off. A board's first run has neither."""
+    lines = raw.select("line_no", "scraped_at", "source", *WATCHED_FIELDS).dropDuplicates(["line_no"])
+    lines = cleaning.clean_salary(cleaning.parse_posting_dates(cleaning.normalize_strings(lines)))
+    lines = cleaning.normalize_skills(lines, skill_rules)
+    holds = {f: F.col(f).isNotNull() for f in WATCHED_FIELDS} | {"skills": F.col("num_skills") > 0}
+    runs = lines.groupBy("scraped_at", "source").agg(F.count(F.lit(1)).alias("lines"), *[F.count_if(holds[f]).alias(f) for f in WATCHED_FIELDS])
+    counts = runs.unpivot(["scraped_at", "source", "lines"], list(WATCHED_FIELDS), "field", "usable")
+    # One row for each run is left, so even the largest board's history is short.
+    earlier = Window.partitionBy("source", "field").orderBy("scraped_at").rowsBetween(Window.unboundedPreceding, -1)
+    expected = (F.sum("usable").over(earlier) + 1) / (F.sum("lines").over(earlier) + 2)
+    counts = counts.withColumn("expected_share", expected)
+    spread = F.sqrt(F.col("expected_share") * (1 - F.col("expected_share")) / F.col("lines"))
+    return counts.select("scraped_at", "source", "field", "lines", "usable", "expected_share",
+                         ((F.col("usable") / F.col("lines") - F.col("expected_share")) / spread).alias("score"))

@@ -144,6 +144,11 @@ def skill_alias_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
                                       tables.blocked_skills(spark, base_dir))
 
 
+def collection_run_health(spark: SparkSession, base_dir: str) -> DataFrame:
+    skill_rules = skill_fns.load_skill_rules(tables.skill_aliases(spark, base_dir), tables.blocked_skills(spark, base_dir))
+    return audit.collection_run_health(tables.raw_postings(spark, base_dir), skill_rules)
+
+
 # Analyses --------------------------------------------------------------------
 
 def role_growth(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -321,10 +326,12 @@ def dedup_job_cards(spark: SparkSession, base_dir: str) -> DataFrame:
     return cards.dedup_job_cards(pages.extract_cards_with_time(tables.board_pages(spark, base_dir)))
 
 
-def card_posting_match(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every card with the postings that say the same; the share with a ``job_id`` is the collection's coverage."""
+def card_posting_match(spark: SparkSession, base_dir: str, report: str = None) -> DataFrame:
+    """Every card with the postings that say the same; the share of matched cards is written to ``report``, by default a new folder."""
     found = coverage.match_cards(pages.extract_job_cards(tables.board_pages(spark, base_dir)), cleaned(spark, base_dir).jobs)
-    return found.select("page_id", "card_index", "postings", "job_id")
+    found = materialize(found.select("page_id", "card_index", "postings", "job_id"), "matched-cards")
+    reports.write_json_report(coverage.card_coverage(found), report or _scratch(spark, "card-coverage"))
+    return found
 
 
 def combined_postings(spark: SparkSession, base_dir: str) -> DataFrame:

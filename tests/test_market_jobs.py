@@ -1,11 +1,13 @@
-"""Pay drivers, card coverage, the combined table and report editions. All postings and cards here are made up."""
+"""Pay drivers, card coverage, the combined table and report editions. Most postings and cards here are made up."""
 
 import datetime as dt
 import json
+import os
 
 import numpy as np
 from pyspark.sql import functions as F
 
+from hirelens import tasks
 from hirelens.operators import coverage, drivers, history, insights, similarity
 from hirelens.plans import editions
 from hirelens.plans.clean import clean_postings
@@ -114,3 +116,12 @@ def test_boilerplate_descriptions_pair_up_without_extra_candidates(spark):
     got = similarity.near_duplicate_postings(spark.createDataFrame(rows, "job_id string, description_snippet string")).collect()
     assert len(got) == 60 * 59 // 2 + 60 and len({(r.job_id_a, r.job_id_b) for r in got}) == len(got)
     assert {r.similarity for r in got if r.job_id_b == "q"} == {48 / 49} and all(r.job_id_a < r.job_id_b for r in got)
+
+
+def test_card_coverage_is_reported(spark, small_dir, scratch):
+    report = os.path.join(scratch, "card-coverage")
+    cards = tasks.card_posting_match(spark, small_dir, report).collect()
+    told = spark.read.json(report).first()
+    matched = sum(r.job_id is not None for r in cards)
+    assert (told.cards, told.matched, told.share) == (len(cards), matched, matched / len(cards))
+    assert coverage.card_coverage(spark.createDataFrame([], "job_id string")).first().share is None
