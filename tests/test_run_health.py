@@ -12,7 +12,7 @@ from hirelens.sources import tables
 def test_run_health(spark, small_dir):
     rules = skill_fns.load_skill_rules(tables.skill_aliases(spark, small_dir), tables.blocked_skills(spark, small_dir))
     raw = tables.raw_postings(spark, small_dir)
-    raw = raw.withColumn("company", F.when(F.col("scraped_at") < "2025-06-25", F.col("company")))  # the latest runs lose it
+    raw = raw.withColumn("company", F.when(F.col("scraped_at") < "2025-05-01", F.col("company")))  # the latest runs lose it
     got = {(r.scraped_at, r.source, r.field): r for r in audit.collection_run_health(raw, rules).collect()}
 
     lines = cleaning.normalize_skills(cleaning.clean_salary(cleaning.parse_posting_dates(cleaning.normalize_strings(raw))), rules)
@@ -34,5 +34,5 @@ def test_run_health(spark, small_dir):
         share = (sum(c[1] for c in before) + 1) / (sum(c[0] for c in before) + 2)
         assert math.isclose(row.expected_share, share)
         assert math.isclose(row.score, (usable / n - share) / math.sqrt(share * (1 - share) / n), abs_tol=1e-9)
-    lost = [r.score for r in got.values() if r.field == "company" and r.scraped_at >= "2025-06-25" and r.score is not None]
+    lost = [r.score for r in got.values() if r.field == "company" and r.scraped_at >= "2025-05-01" and r.score is not None]
     assert lost and max(lost) < 0
