@@ -19,7 +19,7 @@ BUNDLES_SCHEMA = T.StructType([T.StructField("skills", T.StringType()), T.Struct
 SETS_AT_ONCE = 2_000
 #: Chance that the walker returns to its start.
 RETURN = 0.15
-#: Links (12 bytes each) that are sent to every task; walks over more of them are joined by shuffles.
+#: Links (24 bytes each) that are sent to every task; walks over more of them are joined by shuffles.
 MOST_SENT_LINKS = 10_000_000
 
 
