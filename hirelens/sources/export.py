@@ -12,14 +12,17 @@ from hirelens.schemas import JOBS_SCHEMA, PAIRS_SCHEMA, RAW_SCHEMA
 CSV_OPTIONS = dict(header=True, quote='"', escape='"', encoding="UTF-8",
                    ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
 
+#: Lines in one file of an export. Line breaks inside quotes keep readers from splitting a file, so each is read by one task.
+LINES_PER_FILE = 50_000
 
-def write_raw_csv(raw: DataFrame, path: str) -> bool:
-    """Write raw lines as headered UTF-8 CSV. Writes nothing for empty input
-    and returns whether anything was written."""
+
+def write_raw_csv(raw: DataFrame, path: str, lines_per_file: int = LINES_PER_FILE) -> bool:
+    """Write raw lines as headered UTF-8 CSV, in files of bounded length.
+    Writes nothing for empty input and returns whether anything was written."""
     if raw.isEmpty():
         return False
     raw.select(*[f.name for f in RAW_SCHEMA.fields]).write.mode("errorifexists").options(
-        **CSV_OPTIONS, emptyValue="").csv(path)
+        **CSV_OPTIONS, emptyValue="", maxRecordsPerFile=lines_per_file).csv(path)
     return True
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from hirelens.operators import dedup
 from hirelens.schemas import RAW_SCHEMA
+from hirelens.sources import export
 
 
 def _lines(spark, n):
@@ -17,3 +18,11 @@ def test_first_lines_are_found_without_sorting_texts(spark):
     kept = dedup.kept_lines(lines)
     assert "SortAggregate" not in kept._jdf.queryExecution().toString()
     assert sorted(r.line_no for r in kept.collect()) == [0, 2]
+
+
+def test_an_export_is_cut_into_files_that_tasks_can_share(spark, scratch):
+    lines = _lines(spark, 90).coalesce(1).withColumn("title", F.lit('a\n"b", c'))
+    export.write_raw_csv(lines, f"{scratch}/shared-export", lines_per_file=20)
+    back = export.read_raw_csv(spark, f"{scratch}/shared-export")
+    assert len(back.inputFiles()) == 5
+    assert sorted(r.line_no for r in back.collect()) == list(range(90)) and {r.title for r in back.collect()} == {'a\n"b", c'}
