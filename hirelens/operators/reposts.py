@@ -12,6 +12,7 @@ agree in everything else, so they are linked to its first line and never
 compared in pairs.
 """
 
+import functools
 import math
 
 from pyspark.sql import DataFrame
@@ -33,6 +34,8 @@ FACTS = {
     "visa": ("visa_sponsorship",),
     "benefits": ("benefits",),
 }
+#: What postings are grouped by: the fact left out and two hashes of the others.
+KEY = ["without", "one", "two"]
 #: Other postings that may be expected to agree by accident where an agreement still counts.
 MOST_BY_CHANCE = 0.01
 
@@ -49,17 +52,22 @@ def reposts_under_new_ids(lines: DataFrame, most_by_chance: float = MOST_BY_CHAN
     told = materialize(lines.select("line_no", F.array(*[said(c) for c in FACTS.values()]).alias("facts")), "posting-facts")
     total = told.count()
 
-    rest = lambda i: F.filter("facts", lambda _, at: at != i)
-    key = lambda i: F.struct(F.lit(i).alias("without"), F.xxhash64(rest(i)).alias("one"), F.xxhash64(F.lit(1), rest(i)).alias("two"))
-    keyed = told.select("line_no", "facts", F.explode(F.array(*[key(i) for i in range(len(FACTS))])).alias("key"))
-    groups = keyed.groupBy("key").agg(F.min(F.struct("line_no", "facts")).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    groups = materialize(groups.select("key", F.col("first.line_no").alias("first_line"), F.col("first.facts").alias("facts")), "agreeing-postings")
+    def without(i: int) -> DataFrame:
+        rest = [F.get("facts", F.lit(at)) for at in range(len(FACTS)) if at != i]
+        return told.select("line_no", F.lit(i).alias("without"), F.xxhash64(*rest).alias("one"), F.xxhash64(F.lit(1), *rest).alias("two"))
+
+    # Read once for each fact left out: a task then holds one key of each of its postings, not ten.
+    keyed = functools.reduce(DataFrame.unionByName, map(without, range(len(FACTS))))
+    groups = keyed.groupBy(*KEY).agg(F.min("line_no").alias("first_line"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    groups = materialize(groups, "agreeing-postings")
 
     shares = told.select(F.posexplode("facts").alias("fact", "value")).groupBy("fact", "value").agg(F.log(F.count(F.lit(1)) / F.lit(total)).alias("share"))
-    agreed = groups.select("key", "first_line", F.posexplode("facts").alias("fact", "value")).where("fact != key.without")
-    chance = agreed.join(shares, ["fact", "value"]).groupBy("key", "first_line").agg(F.sum("share").alias("chance"))
-    proven = chance.where(F.col("chance") + math.log(max(total, 1)) < math.log(most_by_chance)).select("key", "first_line")
+    firsts = told.join(groups.select(F.col("first_line").alias("line_no")), "line_no", "left_semi").groupBy(
+        F.col("line_no").alias("first_line")).agg(F.min("facts").alias("facts"))
+    agreed = groups.join(firsts, "first_line").select(*KEY, "first_line", F.posexplode("facts").alias("fact", "value")).where("fact != without")
+    chance = agreed.join(shares, ["fact", "value"]).groupBy(*KEY, "first_line").agg(F.sum("share").alias("chance"))
+    proven = chance.where(F.col("chance") + math.log(max(total, 1)) < math.log(most_by_chance)).select(*KEY, "first_line")
 
-    links = component_links(keyed.select("line_no", "key").join(proven, "key").select(F.col("line_no").alias("src"), F.col("first_line").alias("dst")))
+    links = component_links(keyed.join(proven, KEY).select(F.col("line_no").alias("src"), F.col("first_line").alias("dst")))
     return lines.select("line_no", "job_id").join(links.withColumnRenamed("node", "line_no"), "line_no", "left").select(
         "line_no", "job_id", F.coalesce("component", "line_no").alias("first_line_no"))

@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from hirelens.operators import cleaning, dedup, similarity
+from hirelens.operators import cleaning, dedup, reposts, similarity
 from hirelens.plans import editions
 from hirelens.schemas import RAW_SCHEMA
 from hirelens.sources import export
@@ -54,3 +54,11 @@ def test_lines_are_standardized_once_for_all_editions(spark, scratch, monkeypatc
     rules = [spark.range(0).select(*[F.lit("").alias(c) for c in names]) for names in (("alias", "canonical"), ("term",))]
     assert editions.monthly_editions(lines, *rules, f"{scratch}/editions").count() == 2
     assert len(steps) == 1
+
+
+def test_grouping_postings_by_their_facts_needs_no_sort(spark, monkeypatch):
+    """Sorting keys together with all facts took memory for ten copies of each posting."""
+    plans, keep = {}, reposts.materialize
+    monkeypatch.setattr(reposts, "materialize", lambda df, name: plans.update({name: df._jdf.queryExecution().toString()}) or keep(df, name))
+    reposts.reposts_under_new_ids(_lines(spark, 3))
+    assert "SortAggregate" not in plans["agreeing-postings"]
