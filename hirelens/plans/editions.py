@@ -10,8 +10,10 @@ from pyspark.sql import types as T
 
 from hirelens.functions.dates import parse_iso_date
 from hirelens.functions.numeric import round_half_even
+from hirelens.functions.skills import load_skill_rules
+from hirelens.operators import dedup
 from hirelens.plans import reports
-from hirelens.plans.clean import clean_postings
+from hirelens.plans.clean import standardized_lines, validated
 from hirelens.plans.storage import materialize, small_frame
 
 EDITION_SCHEMA = T.StructType([
@@ -49,16 +51,22 @@ def _figures(edition: dt.date, jobs: DataFrame, document: dict) -> tuple:
 def monthly_editions(raw: DataFrame, aliases: DataFrame, blocked: DataFrame, out_dir: str) -> DataFrame:
     """One row of key figures per month; each edition's whole report is written to ``out_dir/<date>``.
 
-    An edition cleans, from scratch and as of its date, the lines collected by
-    then, so lines that arrive later never change it. Work grows with the
-    number of months: every edition is a cleaning run of its own.
+    An edition holds the lines collected by its date, deduplicated among
+    themselves and validated as of then, so lines that arrive later never change
+    it. What a line says depends on no other line or date: every line is
+    standardised once, for all editions.
     """
     spark = raw.sparkSession
     first, last = raw.agg(F.min(collected_on()), F.max(collected_on())).first()
+    if not first:
+        return small_frame(spark, [], EDITION_SCHEMA)
+    lines = standardized_lines(raw.withColumn("collected", collected_on()), load_skill_rules(aliases, blocked))
+    lines = materialize(lines.drop("description_snippet", "benefits", "skills", "scraped_at"), "standardized-lines")
     rows = []
-    for edition in month_ends(first, last) if first else []:
+    for edition in month_ends(first, last):
         seen = raw.where(collected_on() <= F.lit(edition))
-        result = clean_postings(seen, aliases, blocked, as_of=edition.isoformat())
+        kept = dedup.keep_lines(lines.where(F.col("collected") <= F.lit(edition)), dedup.kept_lines(seen))
+        result = validated(seen, kept, as_of=edition.isoformat())
         jobs = materialize(result.jobs, "edition-postings")
         _, document = reports.insight_report(spark, jobs, result.pairs)
         reports.write_text(spark, document, f"{out_dir.rstrip('/')}/{edition}")
