@@ -2,8 +2,8 @@
 
 Layout under ``root`` (every table partitioned by ``batch``):
 
-* ``seen_ids``       – job ids of all merged lines (keep-first state, pass 1)
-* ``seen_content``   – content keys of lines that passed pass 1 (pass 2 state)
+* ``seen_ids``       – job ids of all merged lines, each with its first line (keep-first state, pass 1)
+* ``seen_content``   – hashes of the contents kept in pass 2, each with its first line (pass 2 state)
 * ``dedup``          – deduplicated raw lines
 * ``lines``          – deduplicated, standardised lines
 * ``commits``        – one record per merged batch, written last
@@ -35,6 +35,8 @@ from hirelens.plans.storage import empty_frame, small_frame
 from hirelens.schemas import JOBS_NAMES, RAW_SCHEMA
 
 BATCH = "batch"
+#: Stored lines come in row groups of this size, so that many tasks can share the lines of one file.
+ROW_GROUP_BYTES = 4 << 20
 
 
 def _null_safe(left: DataFrame, right: DataFrame, cols):
@@ -80,7 +82,14 @@ class PostingStore:
     # Merging ---------------------------------------------------------------
 
     def _write(self, df: DataFrame, table: str, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.path(table)}/{BATCH}={batch_id}")
+        df.write.mode("overwrite").option("parquet.block.size", ROW_GROUP_BYTES).parquet(f"{self.path(table)}/{BATCH}={batch_id}")
+
+    def _seen_content(self, batches) -> DataFrame:
+        """Hashes of the kept contents. Stores of earlier versions hold the texts instead."""
+        texts = [f for f in RAW_SCHEMA.fields if f.name in dd.CONTENT_KEY]
+        hashes = [T.StructField(name, T.LongType()) for name in dd.CONTENT_HASHES]
+        seen = self.read("seen_content", T.StructType(texts + hashes), batches)
+        return seen.select(*[F.coalesce(name, told).alias(name) for name, told in zip(dd.CONTENT_HASHES, dd.content_hashes())])
 
     def merge(self, batch_raw: DataFrame, batch_id: int, skill_rules, as_of=rules.DEFAULT_AS_OF,
               runs=(), clean: bool = True, emit: bool = False) -> bool:
@@ -90,17 +99,14 @@ class PostingStore:
         done = self.committed()
         if batch_id in done:
             return False
-        content = list(dd.CONTENT_KEY)
+        # Each pass writes its new keys with their lines, and the next one reads these short rows.
+        keys = batch_raw.select("job_id", "line_no", *dd.content_hashes())
+        first = dd.first_with_content(keys, ["job_id"])
         seen_ids = self.read("seen_ids", T.StructType([T.StructField("job_id", T.StringType())]), done)
-        seen_content = self.read("seen_content", T.StructType([f for f in RAW_SCHEMA.fields if f.name in content]),
-                                 done)
-        keys = batch_raw.select("line_no", "job_id", *content)
-        fresh = keys.join(seen_ids, _null_safe(keys, seen_ids, ["job_id"]), "left_anti")
-        pass1 = keys.join(dd.first_lines(fresh, ["job_id"]).select("line_no"), "line_no", "left_semi")
-        fresh_content = pass1.join(seen_content, _null_safe(pass1, seen_content, content), "left_anti")
-        lines = dd.keep_lines(batch_raw, dd.first_lines(fresh_content, content)).select(*RAW_SCHEMA.names)
-        self._write(pass1.select("job_id").distinct(), "seen_ids", batch_id)
-        self._write(pass1.select(*content).distinct(), "seen_content", batch_id)
+        self._write(first.join(seen_ids, _null_safe(first, seen_ids, ["job_id"]), "left_anti"), "seen_ids", batch_id)
+        contents = dd.first_lines(self.read_batch_table("seen_ids", batch_id), dd.CONTENT_HASHES)
+        self._write(contents.join(self._seen_content(done), list(dd.CONTENT_HASHES), "left_anti"), "seen_content", batch_id)
+        lines = dd.keep_lines(batch_raw, self.read_batch_table("seen_content", batch_id)).select(*RAW_SCHEMA.names)
         self._write(lines, "dedup", batch_id)
         if clean:
             stored = self.read_batch("dedup", batch_id)
