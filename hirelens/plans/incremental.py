@@ -6,13 +6,13 @@ are ignored, so a re-delivered run changes nothing, and a stopped merge is
 simply repeated on restart (its partitions are overwritten, its commit
 record is written last)."""
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelens import rules
 from hirelens.functions import skills as skill_fns
-from hirelens.plans.store import PostingStore
+from hirelens.plans.storage import materialize
+from hirelens.plans.store import ROW_GROUP_BYTES, PostingStore
 
 
 def delivered_runs(raw: DataFrame) -> list:
@@ -24,16 +24,25 @@ def delivered_runs(raw: DataFrame) -> list:
 
 def merge_runs(store: PostingStore, raw: DataFrame, runs, skill_rules, as_of=rules.DEFAULT_AS_OF) -> bool:
     """Merge the given runs (in order, together) as one batch keyed by their first line."""
+    return merge_deliveries(store, raw, [runs], skill_rules, as_of) > 0
+
+
+def merge_deliveries(store: PostingStore, raw: DataFrame, deliveries, skill_rules, as_of=rules.DEFAULT_AS_OF) -> int:
+    """Merge lists of runs one after the other, each as one batch keyed by its first line, and return how many brought new runs.
+
+    A delivery's lines lie close together in ``raw``, often in one file that one
+    task must read. So all new lines are first copied, by all tasks at once, to
+    small row groups that know their delivery."""
     done = store.committed_runs()
-    todo = [(first, run) for first, run in runs if run not in done]
+    todo = [[(first, run) for first, run in runs if run not in done] for runs in deliveries]
+    todo = [runs for runs in todo if runs]
     if not todo:
-        return False
-    # The merge reads its batch several times; keep it cached while merging.
-    batch = raw.where(F.col("scraped_at").isin([run for _, run in todo])).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return store.merge(batch, todo[0][0], skill_rules, as_of, runs=[run for _, run in todo])
-    finally:
-        batch.unpersist()
+        return 0
+    numbers = store.spark.createDataFrame([(run, n) for n, runs in enumerate(todo) for _, run in runs], "scraped_at string, delivery int")
+    lines = materialize(raw.join(F.broadcast(numbers), "scraped_at").select(*raw.columns, "delivery"), "delivered-lines", ROW_GROUP_BYTES)
+    for n, runs in enumerate(todo):
+        store.merge(lines.where(F.col("delivery") == n).drop("delivery"), runs[0][0], skill_rules, as_of, runs=[run for _, run in runs])
+    return len(todo)
 
 
 def incremental_clean(spark: SparkSession, raw: DataFrame, aliases: DataFrame, blocked: DataFrame, store_root: str,
@@ -43,6 +52,6 @@ def incremental_clean(spark: SparkSession, raw: DataFrame, aliases: DataFrame, b
     store = PostingStore(spark, store_root)
     rule_set = skill_fns.load_skill_rules(aliases, blocked)
     runs = delivered_runs(raw)
-    for i in range(0, len(runs), runs_per_delivery):
-        merge_runs(store, raw, runs[i:i + runs_per_delivery], rule_set, as_of)
+    deliveries = [runs[i:i + runs_per_delivery] for i in range(0, len(runs), runs_per_delivery)]
+    merge_deliveries(store, raw, deliveries, rule_set, as_of)
     return store.jobs(as_of)
